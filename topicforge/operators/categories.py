@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from topicforge.operators.ranking import rank_all, top_n
 
-CATEGORY_ORDER = (F.desc("n"), F.asc("category"))
+def category_order():
+    """Count descending, then category by code point."""
+    return (F.desc("n"), F.asc("category"))
 
 
 def category_occurrences(pages: DataFrame, col: str = "categories") -> DataFrame:
@@ -37,9 +39,9 @@ def category_summary(pages: DataFrame, col: str = "categories") -> DataFrame:
 
 def rank_categories(counts: DataFrame) -> DataFrame:
     """``(category, n, rank)``: 1-based rank by n descending, then category."""
-    return rank_all(counts, CATEGORY_ORDER, "rank").select("category", "n", "rank")
+    return rank_all(counts, category_order(), "rank").select("category", "n", "rank")
 
 
 def top_categories(counts: DataFrame, n: int = 20) -> DataFrame:
     """``(rank, category, n)`` for the ``n`` most frequent categories."""
-    return top_n(counts, CATEGORY_ORDER, n).select("rank", "category", "n")
+    return top_n(counts, category_order(), n).select("rank", "category", "n")

@@ -40,7 +40,9 @@ def term_totals(docs: DataFrame, terms_col: str = "terms") -> DataFrame:
             .groupBy("term").agg(F.count(F.lit(1)).alias("term_count")))
 
 
-VOCAB_ORDER = (F.desc("term_count"), F.asc("term"))
+def vocab_order():
+    """Total occurrences descending, then term by code point."""
+    return (F.desc("term_count"), F.asc("term"))
 
 
 def vocabulary(docs: DataFrame, terms_col: str = "terms", size: int | None = None) -> DataFrame:
@@ -52,10 +54,10 @@ def vocabulary(docs: DataFrame, terms_col: str = "terms", size: int | None = Non
     """
     totals = term_totals(docs, terms_col)
     if size is not None:
-        head = totals.orderBy(*VOCAB_ORDER).limit(size)
-        ranked = rank_all(head, VOCAB_ORDER, "term_id", base=0, num_partitions=1)
+        head = totals.orderBy(*vocab_order()).limit(size)
+        ranked = rank_all(head, vocab_order(), "term_id", base=0, num_partitions=1)
     else:
-        ranked = rank_all(totals, VOCAB_ORDER, "term_id", base=0)
+        ranked = rank_all(totals, vocab_order(), "term_id", base=0)
     return ranked.select("term_id", "term", "term_count")
 
 
