@@ -14,9 +14,11 @@ whatever the data size or skew.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,10 @@ from pyspark.sql import types as T
 _ITEM = "_item"
 _GROUP = "_group"
 
+# Ship the summary code with each task so executors need no installed copy
+# of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
     """Misra-Gries reduction of counters indexed by (group, item)."""

@@ -279,3 +279,27 @@ def score_with_saved_models(spark: SparkSession, data_dir: str, model_dir: str |
         fit_and_save_models(spark, data_dir, path)
     docs, _ = _corpus(spark, data_dir)
     return score_with_saved(docs, path)
+
+
+def abstract_dump_topics(records: DataFrame, stop: list[str], k: int = 20, n: int = 20,
+                         train: bool = True, model_dir: str | None = None, seed: int = 1,
+                         corpus_path: str | None = None) -> TopicRun:
+    """The whole path from raw abstract records to named clusters: parse and
+    clean the well-formed records (malformed ones are counted and skipped),
+    optionally write the cleaned documents as JSON Lines, then run
+    ``occurrence_topics`` keyed by ``rec_offset``."""
+    from topicforge.plans.dumps import prepare_abstracts
+    articles, n_bad, _ = prepare_abstracts(records, corpus_path)
+    model_dir = _models_dir(records.sparkSession, model_dir, "abstract_dump")
+    run = occurrence_topics(articles, stop, k=k, n=n, key="rec_offset", train=train,
+                            model_dir=model_dir, seed=seed)
+    run.extras["malformed_records"] = n_bad
+    return run
+
+
+def topics_from_abstract_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(rec_offset, title, cluster, topic_words)`` from the raw abstract dump."""
+    from topicforge.sources.tables import read_table
+    records = read_table(spark, data_dir, "abstract_records")
+    stop = stopwords(spark, data_dir)
+    return abstract_dump_topics(records, stop).documents
