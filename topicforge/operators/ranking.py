@@ -4,7 +4,9 @@ A window ``row_number()`` with no ``partitionBy`` moves every row into a
 single partition. ``rank_all`` instead range-partitions and sorts the rows
 (a distributed sort), numbers the rows inside each partition, and adds the
 row counts of all earlier partitions, which form a table with one row per
-partition and so can be broadcast safely. Per-group top-n uses an ordinary
+partition and so can be broadcast safely. The numbered rows are
+checkpointed to the shared checkpoint folder, so the input is computed
+once and a retried task cannot renumber rows. Per-group top-n uses an ordinary
 partitioned window with a rank filter, which Spark plans as a
 ``WindowGroupLimit`` that trims each group before the shuffle.
 """
@@ -16,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicforge.session import shared_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -29,10 +33,14 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     spark = df.sparkSession
     n = num_partitions or max(spark.sparkContext.defaultParallelism,
                               int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shared_dir(spark)
     tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
+    # Materialise the numbered rows once: the offsets and the final join
+    # then read the same ids instead of recomputing the input twice.
+    tagged = tagged.checkpoint()
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
                .select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")))

@@ -12,7 +12,7 @@ from topicforge.operators.centres import (collect_centres, embed_documents, near
 from topicforge.operators.models import fit_kmeans_model, kmeans_centre_table
 from topicforge.plans.articles import centroid_label_table
 from topicforge.plans.corpus import long_documents
-from topicforge.session import work_path
+from topicforge.session import shared_dir, work_path
 from topicforge.sources.tables import read_table
 
 
@@ -96,8 +96,11 @@ def occurrence_topics_with_saved_centres(spark: SparkSession, data_dir: str,
 
 
 def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long documents' saved-vector embeddings, checkpointed: the fit, the
+    distinct-point check and the assignment all read them."""
     dim = vector_dim(word_vectors(spark, data_dir))
-    return embedded_long_documents(spark, data_dir, dim)
+    shared_dir(spark)
+    return embedded_long_documents(spark, data_dir, dim).checkpoint()
 
 
 def fit_kmeans(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 1,
