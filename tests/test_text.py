@@ -29,6 +29,7 @@ def test_tokens_and_stopwords(spark):
 
 
 def test_json_lines(spark):
+    # Made-up lines, some deliberately broken.
     lines = spark.createDataFrame([
         (1, '{"title": "Jazz", "text": "jazz band music"}'),
         (2, '{"title": "Broken", {"title": "Next", "text": "lost"}'),
@@ -54,6 +55,7 @@ def test_json_lines(spark):
 
 
 def test_abstract_records(spark):
+    # Made-up dump records, some deliberately cut off or malformed.
     recs = spark.createDataFrame([
         (1, "<doc>\n<title>Wikipedia: Rock &amp; roll</title>\n<abstract>A dance-music\tstyle.</abstract>\n</doc>"),
         (2, "<doc>\n<title>Wikipedia: Blank</title>\n<abstract />\n</doc>"),
@@ -70,6 +72,7 @@ def test_abstract_records(spark):
 
 
 def test_page_records_and_categories(spark):
+    # Made-up page records.
     recs = spark.createDataFrame([
         (1, '<page>\n<title>Link</title>\n<ns>0</ns>\n<revision><text xml:space="preserve">See [[:Category:Other]].\n'
             '[[Category:Hypertext]]\n[[Category:Web|Link]] [[Category:20th-century ideas]] [[category:x]]</text></revision>\n</page>'),
