@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicforge.functions.text import clean_text
-from topicforge.operators.terms import (MIN_TERMS, add_terms, add_tokens, document_term_counts,
-                                        keep_long, vocabulary)
+from topicforge.operators.ranking import rank_all
+from topicforge.operators.terms import (MIN_TERMS, add_terms, add_tokens, keep_long, vocab_order,
+                                        vocabulary)
+from topicforge.session import shared_dir
 from topicforge.sources.jsonl import corrupt_lines, parse_documents
 from topicforge.sources.stopwords import collect_stopwords, stopword_table
 from topicforge.sources.tables import read_table, spread
@@ -77,10 +79,22 @@ def capped_vocabulary(spark: SparkSession, data_dir: str, size: int = 2000) -> D
 
 def document_term_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_id, term_id, term, n)`` for documents with more than twenty
-    terms, over the vocabulary of all documents."""
+    terms, over the vocabulary of all documents.
+
+    Per-document term counts are computed once and checkpointed; the
+    vocabulary is summed from them and joined back, so the corpus is
+    tokenised a single time.
+    """
     terms = corpus_terms(spark, data_dir)
-    vocab = vocabulary(terms)
-    return document_term_counts(keep_long(terms, more_than=MIN_TERMS), vocab)
+    shared_dir(spark)
+    counts = (terms.select("line_id", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))
+              .groupBy("line_id", "n_terms", "term").agg(F.count(F.lit(1)).alias("n"))
+              .checkpoint())
+    totals = counts.groupBy("term").agg(F.sum("n").alias("term_count"))
+    vocab = rank_all(totals, vocab_order(), "term_id", base=0)
+    return (counts.where(F.col("n_terms") > MIN_TERMS)
+            .join(vocab.select("term_id", "term"), "term")
+            .select("line_id", "term_id", "term", "n"))
 
 
 def load_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:

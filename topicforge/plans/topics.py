@@ -54,27 +54,37 @@ def default_w2v_partitions(spark: SparkSession) -> int:
 
 def fit_features(docs: DataFrame, stop: list[str], counts: bool, vectors: bool,
                  w2v_partitions: int | None = None, seed: int = 1,
-                 max_terms: int = VOCAB_SIZE) -> PipelineModel:
+                 max_terms: int = VOCAB_SIZE) -> tuple[PipelineModel, DataFrame]:
     """Fit the feature pipeline on all ``docs``: terms, then optionally term
-    counts over the ranked vocabulary and Word2Vec document vectors."""
+    counts over the ranked vocabulary and Word2Vec document vectors.
+
+    Returns the model and ``docs`` featurised by it. The term lists are
+    computed once and checkpointed: the vocabulary, every Word2Vec pass and
+    the featurising all read them instead of tokenising the corpus again.
+    """
     spark = docs.sparkSession
     terms_tf = mdl.terms_transformer(stop)
     stages = [terms_tf]
-    terms = terms_tf.transform(docs).select("terms")
+    shared_dir(spark)
+    with_terms = terms_tf.transform(docs).checkpoint()
+    terms = with_terms.select("terms")
     if counts:
         stages.append(mdl.count_model(vocabulary(terms), max_terms=max_terms))
     if vectors:
         parts = w2v_partitions or default_w2v_partitions(spark)
         stages.append(mdl.fit_word_vectors(terms, num_partitions=parts, seed=seed))
-    return mdl.feature_model(stages)
+    featurised = mdl.feature_model(stages[1:]).transform(with_terms) if len(stages) > 1 else with_terms
+    return mdl.feature_model(stages), featurised
 
 
 def _features(docs, stop, path, train, counts, vectors, w2v_partitions, seed):
+    """Fitted (and saved) or loaded feature model, and ``docs`` featurised."""
     if train:
-        fm = fit_features(docs, stop, counts, vectors, w2v_partitions, seed)
+        fm, featurised = fit_features(docs, stop, counts, vectors, w2v_partitions, seed)
         mdl.save(fm, path)
-        return fm
-    return mdl.load_feature_model(path)
+        return fm, featurised
+    fm = mdl.load_feature_model(path)
+    return fm, fm.transform(docs)
 
 
 def _models_dir(spark: SparkSession, model_dir: str | None, name: str) -> str:
@@ -84,8 +94,9 @@ def _models_dir(spark: SparkSession, model_dir: str | None, name: str) -> str:
 def _clustered(docs, stop, k, key, train, model_dir, seed, w2v_partitions):
     """Shared first half of the k-means jobs: features, long documents,
     fitted or loaded k-means, and each long document's cluster."""
-    fm = _features(docs, stop, f"{model_dir}/features", train, False, True, w2v_partitions, seed)
-    long = keep_long(fm.transform(docs)).select(key, "title", "terms", "embedding")
+    fm, featurised = _features(docs, stop, f"{model_dir}/features", train, False, True,
+                               w2v_partitions, seed)
+    long = keep_long(featurised).select(key, "title", "terms", "embedding")
     shared_dir(docs.sparkSession)
     long = long.checkpoint()
     if train:
@@ -132,9 +143,9 @@ def lda_topics(docs: DataFrame, stop: list[str], k: int = 15, n: int = 10,
     """Documents named by the heaviest terms of their dominant LDA topic."""
     spark = docs.sparkSession
     model_dir = _models_dir(spark, model_dir, "lda")
-    fm = _features(docs, stop, f"{model_dir}/features", train, True, False, None, seed)
+    fm, featurised = _features(docs, stop, f"{model_dir}/features", train, True, False, None, seed)
     shared_dir(spark)
-    long = keep_long(fm.transform(docs)).select(key, "title", "features").checkpoint()
+    long = keep_long(featurised).select(key, "title", "features").checkpoint()
     if train:
         lda = mdl.fit_lda_model(long, k=k, max_iter=max_iter, seed=seed, path=f"{model_dir}/lda", key=key)
     else:
@@ -203,7 +214,7 @@ def train_word_vectors(spark: SparkSession, data_dir: str, model_dir: str | None
     vectors are saved inside the feature model."""
     docs, stop = _corpus(spark, data_dir)
     path = _models_dir(spark, model_dir, "word_vectors")
-    fm = _features(docs, stop, f"{path}/features", True, False, True, None, 1)
+    fm, _ = _features(docs, stop, f"{path}/features", True, False, True, None, 1)
     return mdl.word_vector_table(mdl.stage(fm, Word2VecModel))
 
 
@@ -213,8 +224,8 @@ def fit_preprocessing(spark: SparkSession, data_dir: str, model_dir: str | None
     ``(line_id, title, terms, term_ids, term_counts, embedding)``."""
     docs, stop = _corpus(spark, data_dir)
     path = _models_dir(spark, model_dir, "preprocessing")
-    fm = _features(docs, stop, f"{path}/features", True, True, True, None, 1)
-    long = keep_long(fm.transform(docs))
+    _, featurised = _features(docs, stop, f"{path}/features", True, True, True, None, 1)
+    long = keep_long(featurised)
     sparse = F.from_json(F.to_json(F.struct(F.col("features").alias("v"))),
                          "v struct<indices: array<int>, values: array<double>>")
     return long.select("line_id", "title", "terms",
@@ -228,9 +239,9 @@ def fit_all_models(docs: DataFrame, stop: list[str], model_dir: str, k_clusters:
     """Fit the feature, k-means and LDA models on ``docs`` and save them
     under ``model_dir`` (overwriting). Returns the fitted models."""
     shared_dir(docs.sparkSession)
-    fm = fit_features(docs, stop, counts=True, vectors=True, seed=seed)
+    fm, featurised = fit_features(docs, stop, counts=True, vectors=True, seed=seed)
     mdl.save(fm, f"{model_dir}/features")
-    long = keep_long(fm.transform(docs)).select("line_id", "embedding", "features").checkpoint()
+    long = keep_long(featurised).select("line_id", "embedding", "features").checkpoint()
     km = mdl.fit_kmeans_model(long, k=k_clusters, seed=seed, path=f"{model_dir}/kmeans")
     lda = mdl.fit_lda_model(long, k=k_topics, seed=seed, path=f"{model_dir}/lda")
     return {"features": fm, "kmeans": km, "lda": lda}

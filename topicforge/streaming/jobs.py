@@ -42,6 +42,10 @@ from topicforge.sources.tables import read_table, table_glob
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# Version of the checkpoint and sink layout; a change starts new folders
+# instead of resuming ones written in another layout.
+LAYOUT = "v1"
+
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
     (df.write.mode("overwrite").format(fmt).option("ignoreNullFields", "false")
@@ -170,7 +174,7 @@ def assign_saved_centres_stream(lines: DataFrame, stopwords: list[str], vectors:
 
 def _run_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "streams", name, tag)
+    return work_path(spark, "streams", LAYOUT, name, tag)
 
 
 def _source(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
