@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicforge.operators import labels as lab
-from topicforge.operators.centres import (collect_centres, embed_documents, nearest_centre,
-                                          pair_scores)
+from topicforge.operators.centres import (assign_by_cosine, collect_centres, embed_documents,
+                                          nearest_centre, pair_scores)
 from topicforge.operators.models import fit_kmeans_model, kmeans_centre_table
 from topicforge.plans.articles import centroid_label_table
 from topicforge.plans.corpus import long_documents
@@ -44,7 +44,7 @@ def word_centre_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_words_to_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    from topicforge.operators.centres import assign_by_cosine
+    """``(word, cluster, similarity)``: each word's most similar centre."""
     return assign_by_cosine(word_vectors(spark, data_dir), centres(spark, data_dir))
 
 

@@ -81,9 +81,9 @@ def parse_categorized_pages(lines: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines text files as ``(line_id, line)``.
 
-    ``line_id`` is unique and stable for a given set of files (file name
-    hash and position are not used; ids come from ``monotonically_increasing_id``
-    over the text scan, which is deterministic for the same input splits).
+    ``line_id`` is unique; it is derived from the split and the position in
+    it, so it is the same whenever the same files are read with the same
+    split size.
     """
     return (spark.read.text(path).withColumnRenamed("value", "line")
             .select(F.monotonically_increasing_id().alias("line_id"), "line"))
