@@ -94,7 +94,20 @@ def stage(model: PipelineModel, kind: type):
 
 
 def check_distinct_points(points: DataFrame, k: int, features: str) -> None:
-    n = points.select(features).distinct().limit(k).count()
+    """Raise unless there are at least ``k`` distinct points.
+
+    Distinct hashes imply distinct points, so a bounded prefix of the rows
+    whose hashes already show ``k`` distinct values settles the check
+    without shuffling every point. Only when the prefix falls short (small
+    or highly repetitive data) are all points compared exactly.
+    """
+    col = points[features]
+    typ = dict(points.dtypes)[features]
+    arr = col if typ.startswith("array") else vector_to_array(col)
+    prefix = points.select(F.xxhash64(arr).alias("h")).limit(max(100 * k, 10_000))
+    if prefix.distinct().count() >= k:
+        return
+    n = points.select(arr.alias("p")).distinct().limit(k).count()
     if n < k:
         raise ValueError(f"k-means needs at least k={k} distinct points, found {n}")
 
