@@ -64,3 +64,38 @@ def test_documents_file(spark, sf, scratch, small_splits):
     got = sorted((r["title"] or "", r["text"] or "") for r in read_documents(spark, path).collect())
     want = sorted((d["title"] or "", d["text"] or "") for d in brute.documents(sf).values())
     assert got == want
+
+
+def test_prepare_corpus_from_dump_files(spark, sf, scratch):
+    from topicforge.plans.dumps import prepare_corpus
+    abstracts = brute.rows(sf, "abstract_records")
+    pages = brute.rows(sf, "page_records")
+    with open(f"{scratch}/a.xml", "w", encoding="utf-8") as f:
+        f.write(_render(abstracts, "<feed>\n", "</feed>\n"))
+    with open(f"{scratch}/p.xml", "w", encoding="utf-8") as f:
+        f.write(_render(pages, "<mediawiki>\n", "</mediawiki>\n"))
+    info = prepare_corpus(spark, f"{scratch}/a.xml", f"{scratch}/p.xml", f"{scratch}/out")
+    assert info["wrote_abstracts"] and info["wrote_categories"]
+    docs = spark.read.schema("title string, text string").json(f"{scratch}/out/abstracts")
+    want = sorted((brute.clean(t), brute.clean(x)) for t, x in brute.articles(sf).values())
+    assert sorted((r["title"], r["text"]) for r in docs.collect()) == want
+    cats = spark.read.schema("title string, categories array<string>").json(f"{scratch}/out/categories")
+    want_c = sorted((brute.clean(p["title"]), [brute.clean(c) for c in brute.category_names(p["text"])])
+                    for p in brute.pages(sf).values() if brute.category_names(p["text"]))
+    assert sorted((r["title"], r["categories"]) for r in cats.collect()) == want_c
+    again = prepare_corpus(spark, f"{scratch}/a.xml", f"{scratch}/p.xml", f"{scratch}/out")
+    assert not again["wrote_abstracts"] and not again["wrote_categories"]
+
+
+def test_cut_off_record_does_not_take_its_neighbour(spark, scratch):
+    from topicforge.sources.dumps import malformed_records
+    # Made-up dump with one record cut off before its closing tag.
+    text = ("<feed>\n<doc><title>Wikipedia: A</title><abstract>one</abstract></doc>\n"
+            "<doc><title>Wikipedia: B</title><abstract>cut sh\n"
+            "<doc><title>Wikipedia: C</title><abstract>three</abstract></doc>\n</feed>\n")
+    with open(f"{scratch}/d.xml", "w", encoding="utf-8") as f:
+        f.write(text)
+    recs = read_dump_records(spark, f"{scratch}/d.xml", "doc")
+    assert sorted(r["title"] for r in parse_abstract_records(recs).collect()) == ["A", "C"]
+    assert [r["record"] for r in malformed_records(recs, "doc").collect()] == \
+        ["<doc><title>Wikipedia: B</title><abstract>cut sh\n"]

@@ -14,7 +14,7 @@ from topicforge.operators.categories import category_counts
 from topicforge.operators.terms import add_terms, vocabulary
 from topicforge.session import work_path
 from topicforge.sources.dumps import (clean_abstracts, malformed_records, parse_abstract_records,
-                                      parse_page_records)
+                                      parse_page_records, read_dump_records)
 from topicforge.sources.jsonl import write_jsonl
 from topicforge.sources.stopwords import collect_stopwords
 from topicforge.sources.tables import read_table, spread
@@ -127,3 +127,14 @@ def abstract_vocabulary_from_dump(spark: SparkSession, data_dir: str) -> DataFra
     articles = clean_abstracts(read_abstract_dump(spark, data_dir))
     stop = collect_stopwords(read_table(spark, data_dir, "stopword_lines"))
     return vocabulary(add_terms(articles, stop))
+
+
+def prepare_corpus(spark: SparkSession, abstracts_path: str, pages_path: str, out: str) -> dict:
+    """Both raw dumps to both cleaned JSON Lines corpora: ``out/abstracts``
+    (title, text) and ``out/categories`` (title, categories of categorised
+    pages). Existing output folders are left untouched. Returns the number
+    of malformed records skipped in each dump and whether each was written."""
+    _, bad_a, wrote_a = prepare_abstracts(read_dump_records(spark, abstracts_path, "doc"), f"{out}/abstracts")
+    _, bad_p, wrote_p = prepare_pages(read_dump_records(spark, pages_path, "page"), f"{out}/categories")
+    return {"malformed_abstracts": bad_a, "malformed_pages": bad_p,
+            "wrote_abstracts": wrote_a, "wrote_categories": wrote_p}

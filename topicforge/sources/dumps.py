@@ -93,16 +93,31 @@ def read_dump_records(spark: SparkSession, path: str, tag: str) -> DataFrame:
 
     The text is split on the closing tag, so a plain or bzip2 file is read
     by many tasks in parallel (gzip cannot be split and gives one task per
-    file). The piece before each record's opening tag (the dump header or
-    the whitespace between records) is cut off, and the trailing piece after
-    the last record, which has no opening tag, is dropped. ``rec_offset``
-    is a unique, increasing id per record (not a byte offset). Assumes the
-    record tag has no attributes and never appears nested or in CDATA.
+    file). Each piece is then cut at every opening tag: the text before the
+    first one (the dump header or whitespace) is dropped, the last part is
+    the record that the closing tag ended, and any earlier part is a record
+    that was cut off before its closing tag. Cut-off records are kept as
+    rows of their own, so they are quarantined as malformed without taking
+    the next record with them. ``rec_offset`` is a unique, increasing id per
+    record (not a byte offset). Assumes the record tag has no attributes and
+    never appears nested or in CDATA.
     """
-    close = f"</{tag}>"
-    raw = spark.read.option("lineSep", close).text(path)
-    start = F.locate(f"<{tag}>", F.col("value"))
-    return (raw.where(start > 0)
-            .select(F.monotonically_increasing_id().alias("rec_offset"),
-                    F.concat(F.expr(f"substring(value, locate('<{tag}>', value))"),
-                             F.lit(close)).alias("record")))
+    opening, closing = f"<{tag}>", f"</{tag}>"
+    raw = spark.read.option("lineSep", closing).text(path)
+    parts = raw.select(F.posexplode(F.split(F.col("value"), opening)).alias("i", "part"),
+                       F.size(F.split(F.col("value"), opening)).alias("n"))
+    records = parts.where(F.col("i") > 0).select(
+        F.concat(F.lit(opening), F.col("part"),
+                 F.when(F.col("i") == F.col("n") - 1, F.lit(closing)).otherwise(F.lit(""))).alias("record"))
+    return records.select(F.monotonically_increasing_id().alias("rec_offset"), "record")
+
+
+def read_abstract_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw abstract dump files (plain, gzip or bzip2) to decoded, uncleaned
+    ``(rec_offset, title, text)`` articles; malformed records skipped."""
+    return parse_abstract_records(read_dump_records(spark, path, "doc"))
+
+
+def read_page_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw page dump files to ``(rec_offset, title, ns, text, is_redirect)``."""
+    return parse_page_records(read_dump_records(spark, path, "page"))
