@@ -313,3 +313,38 @@ def topics_from_abstract_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "abstract_records")
     stop = stopwords(spark, data_dir)
     return abstract_dump_topics(records, stop).documents
+
+
+def occurrence_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(cluster, rank, term, n)``: the label table of ``topics_by_occurrence``
+    for every cluster present."""
+    docs, stop = _corpus(spark, data_dir)
+    return occurrence_topics(docs, stop).labels
+
+
+def occurrence_topic_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(cluster, rank, line_id, title)``: up to 20 example documents per
+    cluster of ``topics_by_occurrence``, lowest ``line_id`` first."""
+    docs, stop = _corpus(spark, data_dir)
+    return occurrence_topics(docs, stop).members
+
+
+def centroid_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(cluster, rank, word, similarity)``: the label table of
+    ``topics_by_centroid``."""
+    docs, stop = _corpus(spark, data_dir)
+    return centroid_topics(docs, stop).labels
+
+
+def lda_topic_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(cluster, rank, line_id, title)``: up to 20 example documents per
+    dominant LDA topic, lowest ``line_id`` first."""
+    docs, stop = _corpus(spark, data_dir)
+    return lda_topics(docs, stop, perplexity=False).members
+
+
+def abstract_dump_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(cluster, rank, term, n)``: the label table of
+    ``topics_from_abstract_dump``."""
+    records = read_table(spark, data_dir, "abstract_records")
+    return abstract_dump_topics(records, stopwords(spark, data_dir)).labels
