@@ -74,3 +74,19 @@ def test_table_stream_jobs_match_batch(spark, sf):
     pages = {r["rec_offset"]: r["categories"] for r in jobs.stream_page_categories(spark, sf).collect()}
     want = {k: [brute.clean(c) for c in brute.category_names(p["text"])] for k, p in brute.pages(sf).items()}
     assert pages == {k: v for k, v in want.items() if v}
+
+
+def test_top_categories_are_maintained_across_restarts(spark, sf, scratch):
+    staging = f"{scratch}/staging"
+    split_table(sf, "category_lines", staging, 5)
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    want = sorted(brute.category_counter(sf).items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    for f in sorted(os.listdir(staging)):
+        os.link(f"{staging}/{f}", f"{src}/{f}")
+        jobs._run(jobs.top_categories_stream(stream_of(spark, src, "line_id long, line string"), out, ck))
+    snaps = jobs.read_batches(spark, f"{out}/top", schema="rank int, category string, n long")
+    last = max(r["batch_id"] for r in snaps.select("batch_id").distinct().collect())
+    top = [(r["category"], r["n"]) for r in snaps.where(f"batch_id = {last}").orderBy("rank").collect()]
+    assert top == want

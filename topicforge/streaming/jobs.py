@@ -137,6 +137,46 @@ def category_counts_stream(lines: DataFrame, out_dir: str, checkpoint: str,
                           "category_counts", **trigger)
 
 
+def _previous_snapshot(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """The snapshot written by the latest micro-batch before ``batch_id``
+    (empty before the first), so a replayed micro-batch reads the same one."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
+        return spark.createDataFrame([], schema)
+    snaps = read_batches(spark, folder, schema=schema).where(F.col("batch_id") < batch_id)
+    last = snaps.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return snaps.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def top_categories_stream(lines: DataFrame, out_dir: str, checkpoint: str, n: int = 20,
+                          **trigger) -> StreamingQuery:
+    """Keep category totals as state and maintain the current top ``n``.
+
+    Totals only grow, so a category outside the previous top ``n`` that a
+    micro-batch did not touch cannot enter it: the new top ``n`` is the top
+    of the previous ``n`` rows and the totals the micro-batch changed. Each
+    micro-batch writes its changed totals to ``out_dir/updates`` and the
+    current ranking to ``out_dir/top``; the work per micro-batch does not
+    grow with the number of categories.
+    """
+    pages = parse_lines(lines, CATEGORY_FIELDS)
+    counts = category_occurrences(pages).groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    snapshot_schema = "rank int, category string, n long"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        _write_batch(batch, f"{out_dir}/updates", batch_id)
+        prev = _previous_snapshot(spark, f"{out_dir}/top", batch_id, snapshot_schema)
+        merged = (prev.select("category", "n").unionByName(batch.select("category", "n"))
+                  .groupBy("category").agg(F.max("n").alias("n")))
+        _write_batch(top_categories(merged, n), f"{out_dir}/top", batch_id)
+        batch.unpersist()
+    return start(counts, write, checkpoint, "top_categories", output_mode="update", **trigger)
+
+
 def vocabulary_stream(lines: DataFrame, stopwords: list[str], out_dir: str, checkpoint: str,
                       **trigger) -> StreamingQuery:
     docs = add_terms(parse_lines(lines, DOCUMENT_FIELDS), stopwords)
@@ -203,10 +243,11 @@ def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_top_categories(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    d = _run_dir(spark, "category_counts", data_dir)
-    _run(category_counts_stream(_source(spark, data_dir, "category_lines"), d, f"{d}/checkpoint"))
-    updates = read_batches(spark, f"{d}/updates", schema="category string, n long")
-    return top_categories(latest_totals(updates, ["category"], "n"), n)
+    d = _run_dir(spark, "top_categories", data_dir)
+    _run(top_categories_stream(_source(spark, data_dir, "category_lines"), d, f"{d}/checkpoint", n))
+    snaps = read_batches(spark, f"{d}/top", schema="rank int, category string, n long")
+    last = snaps.agg(F.max("batch_id")).first()[0]
+    return snaps.where(F.col("batch_id") == last).select("rank", "category", "n")
 
 
 def stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
