@@ -77,3 +77,12 @@ def test_fit_preprocessing_counts_match_terms(spark, sf, scratch):
         assert sum(r["term_counts"]) == len(r["terms"])
         assert r["term_ids"] == sorted(r["term_ids"])
         assert len(r["embedding"]) == 100
+
+
+def test_fit_or_load_round_trip(spark, scratch):
+    from pyspark.ml.clustering import KMeans, KMeansModel
+    from pyspark.ml.linalg import Vectors
+    pts = spark.createDataFrame([(Vectors.dense([float(i % 4), float(i // 4)]),) for i in range(16)], ["features"])
+    fitted = mdl.fit_or_load(KMeans(k=2, seed=1), pts, f"{scratch}/km", True, KMeansModel)
+    loaded = mdl.fit_or_load(KMeans(k=2, seed=1), pts, f"{scratch}/km", False, KMeansModel)
+    assert [list(c) for c in fitted.clusterCenters()] == [list(c) for c in loaded.clusterCenters()]

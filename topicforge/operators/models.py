@@ -82,6 +82,16 @@ def save(model, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def fit_or_load(estimator, df: DataFrame, path: str, train: bool, model_class):
+    """Fit ``estimator`` on ``df`` and save the model to ``path`` (overwriting),
+    or, when not training, load the model saved there with ``model_class``."""
+    if train:
+        model = estimator.fit(df)
+        save(model, path)
+        return model
+    return model_class.load(path)
+
+
 def load_feature_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
