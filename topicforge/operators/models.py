@@ -17,6 +17,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.clustering import KMeans, KMeansModel, LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, Word2Vec, Word2VecModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,10 +146,18 @@ def kmeans_centre_table(model: KMeansModel) -> list[tuple[int, list[float]]]:
 def fit_lda_model(docs: DataFrame, k: int = 15, max_iter: int = 100, seed: int = 1,
                   path: str | None = None, key: str = "line_id",
                   features: str = "features") -> LocalLDAModel:
-    """LDA with online variational updates on term-count vectors."""
-    data = docs.select(key, features).sortWithinPartitions(key)
-    model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online",
-                featuresCol=features).fit(data)
+    """LDA with online variational updates on term-count vectors.
+
+    The online optimizer samples the documents again in every iteration
+    and does not cache them, so they are persisted for the duration of the
+    (eager) fit and released afterwards.
+    """
+    data = docs.select(key, features).sortWithinPartitions(key).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online",
+                    featuresCol=features).fit(data)
+    finally:
+        data.unpersist()
     if path:
         save(model, path)
     return model
