@@ -90,3 +90,19 @@ def test_top_categories_are_maintained_across_restarts(spark, sf, scratch):
     last = max(r["batch_id"] for r in snaps.select("batch_id").distinct().collect())
     top = [(r["category"], r["n"]) for r in snaps.where(f"batch_id = {last}").orderBy("rank").collect()]
     assert top == want
+
+
+def test_more_table_streams_match_batch(spark, sf):
+    from collections import Counter, defaultdict
+    docs = {r["line_id"]: (r["title"], r["text"]) for r in jobs.stream_load_documents(spark, sf).collect()}
+    assert docs == {k: (d["title"], d["text"]) for k, d in brute.documents(sf).items()}
+    corpus = {r["rec_offset"]: (r["title"], r["text"]) for r in jobs.stream_prepare_abstract_corpus(spark, sf).collect()}
+    assert corpus == {k: (brute.clean(t), brute.clean(x)) for k, (t, x) in brute.articles(sf).items()}
+    per = defaultdict(Counter)
+    for r in brute.rows(sf, "scored_articles"):
+        per[r["cluster"]].update(r["terms"])
+    got = {(r["cluster"], r["term"]): r["n"] for r in jobs.stream_cluster_term_counts(spark, sf).collect()}
+    assert got == {(c, t): n for c, cnt in per.items() for t, n in cnt.items()}
+    top = [(r["rank"], r["category"], r["n"]) for r in jobs.stream_top_categories(spark, sf).orderBy("rank").collect()]
+    want = sorted(brute.category_counter(sf).items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    assert top == [(i + 1, c, n) for i, (c, n) in enumerate(want)]
