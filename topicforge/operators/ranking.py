@@ -61,7 +61,7 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank"
     keeps at most ``n`` rows per task before the final merge."""
     head = df.orderBy(*order).limit(n)
     w = Window.orderBy(*order)
-    return head.withColumn(rank_col, F.row_number().over(w))
+    return head.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
 def ranked_list(df: DataFrame, group: str, rank_col: str, value_col: str,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicforge.functions.text import TOKEN_PATTERN, remove_stopwords, tokenize
-from topicforge.operators.ranking import rank_all
+from topicforge.operators.ranking import rank_all, top_n
 
 # Documents with at most this many terms are too short to cluster.
 MIN_TERMS = 20
@@ -54,8 +54,8 @@ def vocabulary(docs: DataFrame, terms_col: str = "terms", size: int | None = Non
     """
     totals = term_totals(docs, terms_col)
     if size is not None:
-        head = totals.orderBy(*vocab_order()).limit(size)
-        ranked = rank_all(head, vocab_order(), "term_id", base=0, num_partitions=1)
+        ranked = top_n(totals, vocab_order(), size, "term_id")
+        ranked = ranked.withColumn("term_id", (F.col("term_id") - 1).cast("int"))
     else:
         ranked = rank_all(totals, vocab_order(), "term_id", base=0)
     return ranked.select("term_id", "term", "term_count")
