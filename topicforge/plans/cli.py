@@ -13,6 +13,13 @@ Modes:
   terms), ``members`` and ``perplexity``.
 * ``categories`` - category profile; writes ``profile`` and ``summary``.
 * ``prepare``    - raw dumps to the two JSON Lines corpora under ``OUT``.
+* ``stream``     - one streaming job (``--job``) over a folder of arriving
+  Parquet files (``--source``), keeping its progress in ``--checkpoint``:
+  ``documents``, ``categories``, ``top-categories``, ``vocabulary``,
+  ``abstract-corpus``, ``page-categories``, ``saved-centres`` or
+  ``cluster-terms``. ``--once`` processes what has arrived and stops;
+  otherwise it runs with the ``--every`` trigger interval. Static inputs
+  (stop words, saved vectors and centres) come from ``--data-dir``.
 
 ``--data-dir`` holds the input tables as ``<name>.parquet``. With
 ``--no-train`` saved models under ``--model-dir`` are loaded instead of
@@ -26,9 +33,53 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from topicforge.operators.centres import collect_centres
 from topicforge.plans import categories, dumps, topics
 from topicforge.plans.corpus import load_documents, stopwords
 from topicforge.sources.tables import read_table, spread
+from topicforge.streaming import jobs as streams
+
+STREAM_SOURCES = {
+    "documents": "abstract_lines",
+    "categories": "category_lines",
+    "top-categories": "category_lines",
+    "vocabulary": "abstract_lines",
+    "abstract-corpus": "abstract_records",
+    "page-categories": "page_records",
+    "saved-centres": "abstract_lines",
+    "cluster-terms": "scored_articles",
+}
+
+
+def start_stream(spark: SparkSession, job: str, source: str, out: str, checkpoint: str,
+                 data_dir: str, once: bool = True, every: str = "1 minute",
+                 files_per_trigger: int = 100):
+    """Start streaming job ``job`` reading Parquet files as they arrive in
+    ``source``; the schema is taken from the matching table in ``data_dir``."""
+    schema = read_table(spark, data_dir, STREAM_SOURCES[job]).schema
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+              .parquet(source))
+    trigger = {"available_now": once, "processing_time": every}
+    if job == "documents":
+        return streams.load_documents_stream(stream, out, checkpoint, **trigger)
+    if job == "categories":
+        return streams.category_counts_stream(stream, out, checkpoint, **trigger)
+    if job == "top-categories":
+        return streams.top_categories_stream(stream, out, checkpoint, **trigger)
+    if job == "vocabulary":
+        return streams.vocabulary_stream(stream, stopwords(spark, data_dir), out, checkpoint, **trigger)
+    if job == "abstract-corpus":
+        return streams.prepare_abstract_corpus_stream(stream, out, checkpoint, **trigger)
+    if job == "page-categories":
+        return streams.page_categories_stream(stream, out, checkpoint, **trigger)
+    if job == "saved-centres":
+        centres = collect_centres(read_table(spark, data_dir, "kmeans_centres"))
+        return streams.assign_saved_centres_stream(stream, stopwords(spark, data_dir),
+                                                   read_table(spark, data_dir, "word_vectors"),
+                                                   centres, out, checkpoint, **trigger)
+    if job == "cluster-terms":
+        return streams.cluster_term_counts_stream(stream, out, checkpoint, **trigger)
+    raise ValueError(f"unknown streaming job {job!r}")
 
 
 def _write(df, path):
@@ -69,14 +120,26 @@ def run(spark: SparkSession, mode: str, data_dir: str, out: str, train: bool = T
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="topicforge", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
-    p.add_argument("mode", choices=["occurrence", "centroid", "lda", "categories", "prepare"])
+    p.add_argument("mode", choices=["occurrence", "centroid", "lda", "categories", "prepare", "stream"])
     p.add_argument("--data-dir", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--model-dir")
     p.add_argument("--no-train", action="store_true")
     p.add_argument("--k", type=int)
+    p.add_argument("--job", choices=sorted(STREAM_SOURCES))
+    p.add_argument("--source")
+    p.add_argument("--checkpoint")
+    p.add_argument("--once", action="store_true")
+    p.add_argument("--every", default="1 minute")
     a = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"topicforge-{a.mode}").getOrCreate()
+    if a.mode == "stream":
+        if not (a.job and a.source and a.checkpoint):
+            p.error("stream needs --job, --source and --checkpoint")
+        query = start_stream(spark, a.job, a.source, a.out, a.checkpoint, a.data_dir,
+                             once=a.once, every=a.every)
+        query.awaitTermination()
+        return
     run(spark, a.mode, a.data_dir, a.out, train=not a.no_train, model_dir=a.model_dir, k=a.k)
 
 

@@ -72,7 +72,7 @@ def start(stream: DataFrame, writer: BatchWriter, checkpoint: str, name: str,
           processing_time: str | None = None) -> StreamingQuery:
     w = (stream.writeStream.queryName(name).outputMode(output_mode)
          .option("checkpointLocation", checkpoint).foreachBatch(writer))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "10 seconds")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
     return w.start()
 
 
