@@ -86,3 +86,9 @@ def test_fit_or_load_round_trip(spark, scratch):
     fitted = mdl.fit_or_load(KMeans(k=2, seed=1), pts, f"{scratch}/km", True, KMeansModel)
     loaded = mdl.fit_or_load(KMeans(k=2, seed=1), pts, f"{scratch}/km", False, KMeansModel)
     assert [list(c) for c in fitted.clusterCenters()] == [list(c) for c in loaded.clusterCenters()]
+
+
+def test_word_vectors_refuse_an_oversized_vocabulary(spark):
+    docs = spark.createDataFrame([([f"w{i}" for i in range(10)] * 5,)], "terms array<string>")
+    with pytest.raises(ValueError, match="raise min_count"):
+        mdl.fit_word_vectors(docs, max_words=5)

@@ -54,16 +54,27 @@ def count_model(vocab: DataFrame, terms_col: str = "terms", out_col: str = "feat
     return CountVectorizerModel.from_vocabulary(terms, inputCol=terms_col, outputCol=out_col)
 
 
+# Word2Vec keeps two vocabulary-by-dimension matrices on the driver and
+# broadcasts them; refuse vocabularies beyond this many words.
+MAX_W2V_WORDS = 5_000_000
+
+
 def fit_word_vectors(docs: DataFrame, terms_col: str = "terms", out_col: str = "embedding",
                      dim: int = 100, window: int = 5, min_count: int = 5, max_iter: int = 1,
                      step: float = 0.025, max_sentence: int = 1000, seed: int = 1,
-                     num_partitions: int = 1) -> Word2VecModel:
+                     num_partitions: int = 1, max_words: int = MAX_W2V_WORDS) -> Word2VecModel:
     """Skip-gram word vectors over every document's ordered terms.
 
     ``num_partitions`` trades accuracy for speed: MLlib trains one model per
-    partition and merges them after each pass. The word-by-dimension matrix
-    lives on the driver, so ``min_count`` and ``dim`` bound its size.
+    partition and merges them after each pass. The word-by-dimension
+    matrices live on the driver, so the number of words reaching
+    ``min_count`` is checked against ``max_words`` before fitting; raise
+    ``min_count`` for larger corpora.
     """
+    n_words = (docs.select(F.explode(terms_col).alias("w")).groupBy("w").count()
+               .where(F.col("count") >= min_count).limit(max_words + 1).count())
+    if n_words > max_words:
+        raise ValueError(f"more than {max_words} words occur {min_count}+ times; raise min_count")
     w2v = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, maxIter=max_iter,
                    stepSize=step, maxSentenceLength=max_sentence, seed=seed,
                    numPartitions=num_partitions, inputCol=terms_col, outputCol=out_col)
