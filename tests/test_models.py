@@ -92,3 +92,19 @@ def test_word_vectors_refuse_an_oversized_vocabulary(spark):
     docs = spark.createDataFrame([([f"w{i}" for i in range(10)] * 5,)], "terms array<string>")
     with pytest.raises(ValueError, match="raise min_count"):
         mdl.fit_word_vectors(docs, max_words=5)
+
+
+def test_words_sharing_contexts_get_similar_vectors(spark, planted):
+    import itertools
+
+    import numpy as np
+    from topicforge.operators.terms import add_terms
+    terms = add_terms(planted, [])
+    model = mdl.fit_word_vectors(terms, num_partitions=4)
+    vec = {r["word"]: np.array(r["vector"]) for r in mdl.word_vector_table(model).collect()}
+
+    def cos(a, b):
+        return float(a @ b / np.linalg.norm(a) / np.linalg.norm(b))
+    within = [cos(vec[a], vec[b]) for a, b in itertools.combinations(vec, 2) if a[:4] == b[:4]]
+    across = [cos(vec[a], vec[b]) for a, b in itertools.combinations(vec, 2) if a[:4] != b[:4]]
+    assert np.mean(within) > 0.8 and np.mean(within) > np.mean(across) + 0.5
