@@ -60,3 +60,17 @@ def test_abstract_vocabulary_from_dump(spark, tables):
     got = sorted((r["term_id"], r["term"], r["term_count"])
                  for r in dumps.abstract_vocabulary_from_dump(spark, tables).collect())
     assert got == brute.ranked(c)
+
+
+def test_category_counts_by_namespace(spark, tables):
+    want = Counter()
+    for p in brute.pages(tables).values():
+        for c in brute.category_names(p["text"]):
+            want[(p["ns"], brute.clean(c))] += 1
+    got = {(r["ns"], r["category"]): r["n"] for r in dumps.category_counts_by_namespace(spark, tables).collect()}
+    assert got == dict(want)
+    total = {r["category"]: r["n"] for r in dumps.page_category_counts_from_dump(spark, tables).collect()}
+    per = Counter()
+    for (ns, c), n in got.items():
+        per[c] += n
+    assert dict(per) == total

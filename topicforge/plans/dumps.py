@@ -138,3 +138,13 @@ def prepare_corpus(spark: SparkSession, abstracts_path: str, pages_path: str, ou
     _, bad_p, wrote_p = prepare_pages(read_dump_records(spark, pages_path, "page"), f"{out}/categories")
     return {"malformed_abstracts": bad_a, "malformed_pages": bad_p,
             "wrote_abstracts": wrote_a, "wrote_categories": wrote_p}
+
+
+def category_counts_by_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(ns, category, n)``: category memberships of the page dump counted
+    per page namespace (0 articles, 1 talk, 4 project, 10 templates, 14
+    categories, ...), showing how much of a count comes from pages other
+    than articles. Names are cleaned as in ``page_categories``."""
+    pages = read_page_dump(spark, data_dir)
+    occ = pages.select("ns", F.explode(clean_categories("text")).alias("category"))
+    return occ.groupBy("ns", "category").agg(F.count(F.lit(1)).alias("n"))
