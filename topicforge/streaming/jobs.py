@@ -138,16 +138,14 @@ def category_counts_stream(lines: DataFrame, out_dir: str, checkpoint: str,
 
 
 def _previous_snapshot(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
-    """The snapshot written by the latest micro-batch before ``batch_id``
-    (empty before the first), so a replayed micro-batch reads the same one."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
+    """The snapshot written by micro-batch ``batch_id - 1`` (empty before the
+    first). Micro-batch ids are consecutive and a micro-batch commits only
+    after its snapshot is written, so that snapshot always exists; a
+    replayed micro-batch reads the same one. The cost does not grow with
+    the number of micro-batches."""
+    if batch_id == 0:
         return spark.createDataFrame([], schema)
-    snaps = read_batches(spark, folder, schema=schema).where(F.col("batch_id") < batch_id)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
+    return spark.read.schema(schema).parquet(f"{folder}/batch_id={batch_id - 1}")
 
 
 def top_categories_stream(lines: DataFrame, out_dir: str, checkpoint: str, n: int = 20,
