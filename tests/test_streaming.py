@@ -106,3 +106,22 @@ def test_more_table_streams_match_batch(spark, sf):
     top = [(r["rank"], r["category"], r["n"]) for r in jobs.stream_top_categories(spark, sf).orderBy("rank").collect()]
     want = sorted(brute.category_counter(sf).items(), key=lambda kv: (-kv[1], kv[0]))[:20]
     assert top == [(i + 1, c, n) for i, (c, n) in enumerate(want)]
+
+
+def test_compaction_keeps_totals_exact(spark, sf, scratch):
+    staging = f"{scratch}/staging"
+    split_table(sf, "category_lines", staging, 4)
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    files = sorted(os.listdir(staging))
+    for i, f in enumerate(files):
+        os.link(f"{staging}/{f}", f"{src}/{f}")
+        jobs._run(jobs.category_counts_stream(stream_of(spark, src, "line_id long, line string"), out, ck))
+        if i in (1, 2):
+            jobs.compact_totals(spark, out, ["category"], "n")
+    got = {r["category"]: r["n"] for r in jobs.current_totals(spark, out, ["category"], "n").collect()}
+    assert got == dict(brute.category_counter(sf))
+    assert jobs.compact_totals(spark, out, ["category"], "n") == 3
+    got = {r["category"]: r["n"] for r in jobs.current_totals(spark, out, ["category"], "n").collect()}
+    assert got == dict(brute.category_counter(sf))

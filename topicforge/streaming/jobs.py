@@ -67,6 +67,55 @@ def latest_totals(updates: DataFrame, keys: list[str], value: str) -> DataFrame:
             .agg(F.max_by(value, "batch_id").alias(value)))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    if not _exists(spark, f"{out_dir}/snapshots"):
+        return None
+    return spark.read.parquet(f"{out_dir}/snapshots").agg(F.max("upto")).first()[0]
+
+
+def current_totals(spark: SparkSession, out_dir: str, keys: list[str], value: str) -> DataFrame:
+    """Current totals of a running-count sink: the newest compacted snapshot
+    (if any) combined with the micro-batches written after it."""
+    updates = spark.read.parquet(f"{out_dir}/updates")
+    upto = _latest_snapshot(spark, out_dir)
+    if upto is None:
+        return latest_totals(updates, keys, value)
+    snap = (spark.read.parquet(f"{out_dir}/snapshots").where(F.col("upto") == upto)
+            .withColumnRenamed("upto", "batch_id"))
+    newer = updates.where(F.col("batch_id") > upto)
+    return latest_totals(snap.unionByName(newer), keys, value)
+
+
+def compact_totals(spark: SparkSession, out_dir: str, keys: list[str], value: str) -> int | None:
+    """Fold every micro-batch written so far into a snapshot
+    ``out_dir/snapshots/upto=<last batch id>`` so that later reads scan only
+    the snapshot and the micro-batches after it. It writes a new snapshot
+    folder and never changes or removes existing output. Run it while the
+    stream is stopped or between micro-batches: a micro-batch rewritten by a
+    replay at the same moment could be read partly. Returns the last folded
+    micro-batch id (None when there is nothing to fold)."""
+    if not _exists(spark, f"{out_dir}/updates"):
+        return None
+    updates = spark.read.parquet(f"{out_dir}/updates")
+    upto = updates.agg(F.max("batch_id")).first()[0]
+    prev = _latest_snapshot(spark, out_dir)
+    if upto is None or upto == prev:
+        return upto
+    bounded = updates.where(F.col("batch_id") <= upto)
+    if prev is not None:
+        snap = (spark.read.parquet(f"{out_dir}/snapshots").where(F.col("upto") == prev)
+                .withColumnRenamed("upto", "batch_id"))
+        bounded = snap.unionByName(bounded.where(F.col("batch_id") > prev))
+    totals = latest_totals(bounded, keys, value)
+    totals.write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto={upto}")
+    return upto
+
+
 def start(stream: DataFrame, writer: BatchWriter, checkpoint: str, name: str,
           output_mode: str = "append", available_now: bool = True,
           processing_time: str | None = None) -> StreamingQuery:
@@ -236,8 +285,7 @@ def stream_load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _run_dir(spark, "category_counts", data_dir)
     _run(category_counts_stream(_source(spark, data_dir, "category_lines"), d, f"{d}/checkpoint"))
-    updates = read_batches(spark, f"{d}/updates", schema="category string, n long")
-    return latest_totals(updates, ["category"], "n")
+    return current_totals(spark, d, ["category"], "n")
 
 
 def stream_top_categories(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -252,15 +300,13 @@ def stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _run_dir(spark, "vocabulary", data_dir)
     stop = collect_stopwords(read_table(spark, data_dir, "stopword_lines"))
     _run(vocabulary_stream(_source(spark, data_dir, "abstract_lines"), stop, d, f"{d}/checkpoint"))
-    updates = read_batches(spark, f"{d}/updates", schema="term string, term_count long")
-    return latest_totals(updates, ["term"], "term_count")
+    return current_totals(spark, d, ["term"], "term_count")
 
 
 def stream_cluster_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _run_dir(spark, "cluster_term_counts", data_dir)
     _run(cluster_term_counts_stream(_source(spark, data_dir, "scored_articles"), d, f"{d}/checkpoint"))
-    updates = read_batches(spark, f"{d}/updates", schema="cluster int, term string, n long")
-    return latest_totals(updates, ["cluster", "term"], "n")
+    return current_totals(spark, d, ["cluster", "term"], "n")
 
 
 def stream_prepare_abstract_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
