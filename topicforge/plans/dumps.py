@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ from topicforge.functions.text import category_links, clean_categories, clean_te
 from topicforge.operators.categories import category_counts
 from topicforge.operators.terms import add_terms, vocabulary
 from topicforge.session import work_path
-from topicforge.sources.dumps import (clean_abstracts, malformed_records, parse_abstract_records,
+from topicforge.sources.dumps import (abstracts_from_flagged, clean_abstracts, flag_records,
+                                      malformed_records, pages_from_flagged, parse_abstract_records,
                                       parse_page_records, read_dump_records)
 from topicforge.sources.jsonl import write_jsonl
 from topicforge.sources.stopwords import collect_stopwords
@@ -80,16 +82,21 @@ def prepare_abstracts(records: DataFrame, out_path: str | None = None) -> tuple[
 
     Returns the articles, the number of malformed records skipped and
     whether the JSON Lines output was written (an existing folder at
-    ``out_path`` is left untouched).
+    ``out_path`` is left untouched). The records are parsed once for the
+    count and the write, persisted only while both run.
     """
-    articles = clean_abstracts(parse_abstract_records(spread(records)))
-    n_bad = malformed_records(records, "doc").count()
-    if n_bad:
-        log.warning("skipped %d malformed abstract records", n_bad)
-    written = False
-    if out_path:
-        written = write_jsonl(articles.select("title", "text"), out_path)
-    return articles, n_bad, written
+    flagged = flag_records(spread(records), "doc").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_bad = flagged.where(~F.col("_ok")).count()
+        if n_bad:
+            log.warning("skipped %d malformed abstract records", n_bad)
+        written = False
+        if out_path:
+            written = write_jsonl(clean_abstracts(abstracts_from_flagged(flagged)).select("title", "text"),
+                                  out_path)
+    finally:
+        flagged.unpersist()
+    return clean_abstracts(parse_abstract_records(spread(records))), n_bad, written
 
 
 def prepare_abstract_corpus(spark: SparkSession, data_dir: str,
@@ -104,13 +111,18 @@ def prepare_abstract_corpus(spark: SparkSession, data_dir: str,
 def prepare_pages(records: DataFrame, out_path: str | None = None) -> tuple[DataFrame, int, bool]:
     """Raw page records to ``(rec_offset, title, categories)`` of categorised
     pages, optionally written as JSON Lines (existing output kept)."""
+    flagged = flag_records(spread(records), "page").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_bad = flagged.where(~F.col("_ok")).count()
+        if n_bad:
+            log.warning("skipped %d malformed page records", n_bad)
+        written = False
+        if out_path:
+            pages = with_categories(pages_from_flagged(flagged)).where(F.size("categories") > 0)
+            written = write_jsonl(pages.select("title", "categories"), out_path)
+    finally:
+        flagged.unpersist()
     pages = with_categories(parse_page_records(spread(records))).where(F.size("categories") > 0)
-    n_bad = malformed_records(records, "page").count()
-    if n_bad:
-        log.warning("skipped %d malformed page records", n_bad)
-    written = False
-    if out_path:
-        written = write_jsonl(pages.select("title", "categories"), out_path)
     return pages, n_bad, written
 
 

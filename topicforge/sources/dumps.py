@@ -40,6 +40,26 @@ def _whole_element(record: Column, tag: str) -> Column:
     return record.rlike(rf"(?s)^\s*(<{tag}(\s[^>]*)?>.*</{tag}>|<{tag}(\s[^>]*)?/>)\s*$")
 
 
+def flag_records(records: DataFrame, tag: str, record_col: str = "record") -> DataFrame:
+    """The records with their parse (``_x``) and a well-formed flag (``_ok``),
+    so that one parse can feed both the articles and the quarantine."""
+    schema = ABSTRACT_SCHEMA if tag == "doc" else PAGE_SCHEMA
+    return _parsed(records, schema, tag, record_col)
+
+
+def abstracts_from_flagged(flagged: DataFrame, keep: tuple[str, ...] = ("rec_offset",)) -> DataFrame:
+    return flagged.where("_ok").select(
+        *keep, strip_prefix(F.col("_x.title"), TITLE_PREFIX).alias("title"),
+        F.coalesce(F.col("_x.abstract"), F.lit("")).alias("text"))
+
+
+def pages_from_flagged(flagged: DataFrame, keep: tuple[str, ...] = ("rec_offset",)) -> DataFrame:
+    return flagged.where("_ok").select(
+        *keep, F.col("_x.title").alias("title"), F.col("_x.ns").alias("ns"),
+        F.coalesce(F.col("_x.revision.text"), F.lit("")).alias("text"),
+        F.col("_x.redirect").isNotNull().alias("is_redirect"))
+
+
 def _parsed(records: DataFrame, schema: str, tag: str, record_col: str) -> DataFrame:
     rec = F.col(record_col)
     x = F.from_xml(rec, schema, _XML_OPTIONS)
@@ -55,10 +75,7 @@ def parse_abstract_records(records: DataFrame, record_col: str = "record",
     ``Wikipedia: ``; ``text`` is the decoded ``<abstract>``, or ``''`` when
     the element is empty or absent. Nothing is cleaned or trimmed.
     """
-    p = _parsed(records, ABSTRACT_SCHEMA, "doc", record_col).where("_ok")
-    return p.select(*keep,
-                    strip_prefix(F.col("_x.title"), TITLE_PREFIX).alias("title"),
-                    F.coalesce(F.col("_x.abstract"), F.lit("")).alias("text"))
+    return abstracts_from_flagged(flag_records(records, "doc", record_col), keep)
 
 
 def parse_page_records(records: DataFrame, record_col: str = "record",
@@ -66,12 +83,7 @@ def parse_page_records(records: DataFrame, record_col: str = "record",
     """One row per well-formed ``<page>``: ``keep`` columns, ``title``,
     ``ns``, ``text`` (revision wiki text, ``''`` when empty) and
     ``is_redirect``. No namespace or redirect filter."""
-    p = _parsed(records, PAGE_SCHEMA, "page", record_col).where("_ok")
-    return p.select(*keep,
-                    F.col("_x.title").alias("title"),
-                    F.col("_x.ns").alias("ns"),
-                    F.coalesce(F.col("_x.revision.text"), F.lit("")).alias("text"),
-                    F.col("_x.redirect").isNotNull().alias("is_redirect"))
+    return pages_from_flagged(flag_records(records, "page", record_col), keep)
 
 
 def malformed_records(records: DataFrame, tag: str, record_col: str = "record",
