@@ -70,7 +70,9 @@ def fit_features(docs: DataFrame, stop: list[str], counts: bool, vectors: bool,
     with_terms = terms_tf.transform(docs).checkpoint()
     terms = with_terms.select("terms")
     if counts:
-        stages.append(mdl.count_model(vocabulary(terms), max_terms=max_terms))
+        # The count model holds its vocabulary on the driver, capped at
+        # max_terms, so a distributed top-k of that size is all it needs.
+        stages.append(mdl.count_model(vocabulary(terms, size=max_terms), max_terms=max_terms))
     if vectors:
         parts = w2v_partitions or default_w2v_partitions(spark)
         stages.append(mdl.fit_word_vectors(terms, num_partitions=parts, seed=seed))
