@@ -1,7 +1,8 @@
 """Command-line entry point: run one mode of the topic job.
 
-    spark-submit -m topicforge <mode> --data-dir DIR --out OUT [--no-train]
-                 [--model-dir DIR] [--k K]
+    spark-submit --py-files topicforge.zip topicforge/__main__.py <mode> \
+        --data-dir DIR --out OUT [--no-train] [--model-dir DIR] [--k K]
+    python -m topicforge <mode> ...
 
 Modes:
 
