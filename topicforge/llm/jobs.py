@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicforge.llm import packing, secret_scan, tokens
+from topicforge.llm import near_dedup, packing, secret_scan, tokens
 from topicforge.sources.tables import read_table
 
 
@@ -57,3 +57,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                           tokenizer_file("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, linked where the sets
+    of five-word runs are at least 85 per cent alike."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
