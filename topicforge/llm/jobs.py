@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicforge.llm import near_dedup, packing, secret_scan, tokens
+from topicforge.llm import fingerprints, near_dedup, packing, secret_scan, tokens
 from topicforge.sources.tables import read_table
 
 
@@ -63,3 +63,9 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, linked where the sets
     of five-word runs are at least 85 per cent alike."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, and how alike it stays to an edited
+    copy and to an unrelated document."""
+    return fingerprints.edit_trial(read_table(spark, data_dir, "documents"))
