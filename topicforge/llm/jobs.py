@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicforge.llm import fingerprints, near_dedup, packing, secret_scan, tokens
+from topicforge.llm import fingerprints, near_dedup, packing, quality, secret_scan, tokens, toxicity
 from topicforge.sources.tables import read_table
 
 
@@ -69,3 +69,26 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document, and how alike it stays to an edited
     copy and to an unrelated document."""
     return fingerprints.edit_trial(read_table(spark, data_dir, "documents"))
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """Whether a document's label is kept from training, to measure the scores:
+    one in four, by a checksum of its id."""
+    return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(4)) == 2
+
+
+def _judged(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, and whether it passes."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return _judged(quality.score_quality(read_table(spark, data_dir, "documents"), labels), 0.7)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether it is marked so."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return _judged(toxicity.score_toxicity(read_table(spark, data_dir, "documents"), labels), 0.3)
