@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicforge.llm import fingerprints, near_dedup, packing, quality, secret_scan, tokens, toxicity
+from topicforge.llm import fingerprints, near_dedup, packing, quality, secret_scan, tokens, topk, toxicity
 from topicforge.sources.tables import read_table
 
 
@@ -92,3 +92,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether it is marked so."""
     labels = read_table(spark, data_dir, "labels").where(~held_out())
     return _judged(toxicity.score_toxicity(read_table(spark, data_dir, "documents"), labels), 0.3)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar vectors for every hundredth embedding, by exact
+    inner products of components in steps of 1/1024."""
+    value = F.transform("embedding", lambda x: x.cast("double"))
+    finite = F.forall(value, lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = (read_table(spark, data_dir, "embeddings").where(finite)
+             .select("vec_id", F.transform(value, lambda x: F.floor(x * 1024)).alias("embedding")))
+    return topk.top_k(whole.where(F.col("vec_id") % 100 == 0), whole, k=10)
