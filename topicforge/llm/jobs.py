@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicforge.llm import fingerprints, near_dedup, packing, quality, secret_scan, tokens, topk, toxicity
+from topicforge.llm import fingerprints, mixing, near_dedup, packing, quality, secret_scan, tokens, topk, toxicity
 from topicforge.sources.tables import read_table
 
 
@@ -77,6 +77,10 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(4)) == 2
 
 
+#: Scores from which a document counts as good, and as toxic.
+GOOD, TOXIC = 0.7, 0.3
+
+
 def _judged(scores: DataFrame, least: float) -> DataFrame:
     return scores.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= least).cast("int").alias("predicted"))
@@ -85,13 +89,13 @@ def _judged(scores: DataFrame, least: float) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, and whether it passes."""
     labels = read_table(spark, data_dir, "labels").where(~held_out())
-    return _judged(quality.score_quality(read_table(spark, data_dir, "documents"), labels), 0.7)
+    return _judged(quality.score_quality(read_table(spark, data_dir, "documents"), labels), GOOD)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether it is marked so."""
     labels = read_table(spark, data_dir, "labels").where(~held_out())
-    return _judged(toxicity.score_toxicity(read_table(spark, data_dir, "documents"), labels), 0.3)
+    return _judged(toxicity.score_toxicity(read_table(spark, data_dir, "documents"), labels), TOXIC)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,3 +106,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = (read_table(spark, data_dir, "embeddings").where(finite)
              .select("vec_id", F.transform(value, lambda x: F.floor(x * 1024)).alias("embedding")))
     return topk.top_k(whole.where(F.col("vec_id") % 100 == 0), whole, k=10)
+
+
+#: Columns to balance. None tempers the shares that the corpus has.
+MIX = {"source": None, "lang": None, "topic": None}
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sample of four fifths of the corpus in which small sources, languages
+    and topics weigh more: every document's chance and whether it is chosen."""
+    docs = read_table(spark, data_dir, "documents").withColumn("topic", mixing.topic_of("text"))
+    return mixing.sampling(docs, MIX).select(
+        "doc_id", "source", "lang", "topic", F.col("mix_tokens").alias("n_tokens"),
+        F.col("mix_probability").alias("probability"), F.col("mix_chosen").alias("chosen"))
