@@ -44,7 +44,7 @@ class Pool:
     def __init__(self, limits: Limits, slack: int, size: int):
         self.limits, self.slack, self.size = limits, slack, size
         self.caps = np.array([limits.tokens, limits.segments, limits.loss_tokens], float)
-        self.sizes = np.zeros((2 * size, 3))
+        self.sizes = np.zeros((3, 2 * size))
         self.items: list[tuple] = []
         self.sequence = TaskContext.get().partitionId() << 33 if TaskContext.get() else 0
 
@@ -68,14 +68,14 @@ class Pool:
 
     def _put(self, item: tuple) -> None:
         _, ids, prompt, start = item
-        self.sizes[len(self.items)] = len(ids) - start, 1, len(ids) - max(start, prompt)
+        self.sizes[:, len(self.items)] = len(ids) - start, 1, len(ids) - max(start, prompt)
         self.items.append(item)
 
     def _take(self, i: int) -> None:
         last = self.items.pop()
         if i < len(self.items):
             self.items[i] = last
-            self.sizes[i] = self.sizes[len(self.items)]
+            self.sizes[:, i] = self.sizes[:, len(self.items)]
 
     @staticmethod
     def _end(item: tuple, left: np.ndarray) -> int:
@@ -92,9 +92,9 @@ class Pool:
         """Fill one sequence from the pool."""
         left, offset = self.caps.copy(), 0
         while self.items and left[1] >= 1:
-            sizes = self.sizes[:len(self.items)]
-            gain = sizes @ (left / self.caps ** 2)
-            whole = (sizes <= left).all(axis=1)
+            sizes = self.sizes[:, :len(self.items)]
+            gain = (left / self.caps ** 2) @ sizes
+            whole = (sizes[0] <= left[0]) & (sizes[2] <= left[2])
             if whole.any():
                 i = int(np.where(whole, gain, -1.0).argmax())
             elif left[0] > self.slack:

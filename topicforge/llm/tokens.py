@@ -36,7 +36,7 @@ SLICE = 1 << 22
 BATCH_BYTES = 1 << 20
 #: Characters of pieces a worker remembers before it begins to forget those
 #: not seen lately.
-MEMORY_CHARS = 3_000_000
+MEMORY_CHARS = 5_000_000
 
 
 @functools.lru_cache(maxsize=4)
