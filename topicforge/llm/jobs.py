@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicforge.llm import fingerprints, mixing, near_dedup, packing, quality, secret_scan, tokens, topk, toxicity
+from topicforge.llm import (fingerprints, html_text, mixing, near_dedup, packing, quality,
+                            secret_scan, tokens, topk, toxicity)
 from topicforge.sources.tables import read_table
 
 
@@ -119,3 +120,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.sampling(docs, MIX).select(
         "doc_id", "source", "lang", "topic", F.col("mix_tokens").alias("n_tokens"),
         F.col("mix_probability").alias("probability"), F.col("mix_chosen").alias("chosen"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.extract(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
