@@ -30,8 +30,11 @@ _BLANK = "".join(map(chr, [*range(1, 33), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2
 _CUT = re.compile(f"[ ](?=[^{_BLANK}])")
 #: A text with a space that can't.
 _UNSURE = f"[ ](?:$|[{_BLANK}])"
+#: Signs that begin a new token when they follow a letter (of Latin-1, where no
+#: normalisation splits letters).
+_SIGNS = ".,;:!?%&$#*"
 #: Characters of text worked on at once; longer texts are cut.
-SLICE = 1 << 22
+SLICE = 1 << 24
 #: Bytes of new pieces per call of the tokenizer.
 BATCH_BYTES = 1 << 20
 #: Characters of pieces a worker remembers before it begins to forget those
@@ -128,32 +131,47 @@ class PieceEncoder:
         """Fill ``got`` at ``places``. Every piece but a row's first had a
         space in front."""
         offsets = np.asarray(split.offsets)
-        words = split.flatten().dictionary_encode()
-        which = np.array(words.indices, np.int64)
-        first = split.flatten().take(pa.array(offsets[:-1])).to_pylist()
+        flat = split.flatten()
+        words = flat.dictionary_encode()
+        which = np.array(words.indices)
+        first = flat.take(pa.array(offsets[:-1])).to_pylist()
         which[offsets[:-1]] = len(words.dictionary) + np.arange(len(first))
         values = self._values([*map(" ".__add__, words.dictionary.to_pylist()), *first])
         for place, value in zip(places.tolist(), self.kind.by_row(values, which, offsets[1:])):
             got[place] = value
 
     def _values(self, pieces: list[str]) -> list:
-        batch, size = [], 0
+        ended, new = [], set()
         for piece in set(pieces).difference(self.known):
+            if piece in self.older:
+                self._remember(piece, self.older[piece])
+            elif (word := piece.rstrip(_SIGNS)) != piece and word[-1:].isalpha() and word[-1] <= "\xff":
+                ended.append((piece, word, piece[len(word):]))
+                new.update(ended[-1][1:])
+            else:
+                new.add(piece)
+        self._encode(new)
+        for piece, word, signs in ended:
+            self._remember(piece, self.kind.merge([self.known[word], self.known[signs]]))
+        values = list(map(self.known.__getitem__, pieces))
+        if self.chars > MEMORY_CHARS:
+            self.known, self.older, self.chars = {}, self.known, 0
+        return values
+
+    def _encode(self, pieces: set[str]) -> None:
+        batch, size = [], 0
+        for piece in pieces.difference(self.known):
             if piece in self.older:
                 self._remember(piece, self.older[piece])
                 continue
             batch.append(piece)
             size += len(piece.encode())
             if size >= BATCH_BYTES:
-                self._encode(batch)
+                self._encode_batch(batch)
                 batch, size = [], 0
-        self._encode(batch)
-        values = list(map(self.known.__getitem__, pieces))
-        if self.chars > MEMORY_CHARS:
-            self.known, self.older, self.chars = {}, self.known, 0
-        return values
+        self._encode_batch(batch)
 
-    def _encode(self, batch: list[str]) -> None:
+    def _encode_batch(self, batch: list[str]) -> None:
         encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
         for piece, got in zip(batch, encoded):
             self._remember(piece, self.kind.keep(got.ids))
