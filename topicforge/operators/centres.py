@@ -43,19 +43,34 @@ def _centre_literal(centres: Sequence[Centre]) -> Column:
     return F.array(*items)
 
 
-def pair_scores(vectors: DataFrame, centres: Sequence[Centre], vec_col: str = "vector",
-                keep: tuple[str, ...] = ("word",)) -> DataFrame:
-    """One row per (vector, centre): ``keep`` columns, ``cluster``,
-    ``similarity`` (cosine, null when undefined) and ``distance``
-    (Euclidean, null when lengths differ)."""
-    v = F.col(vec_col)
-    vnorm = norm(v)
+def _with_norms(vectors: DataFrame, vec_col: str, keep: tuple[str, ...]) -> DataFrame:
+    """The vectors as ``_v`` and their norms as ``_norm``, computed once each:
+    the two are put in an array that is unpacked again, which keeps the norm from
+    being moved into the comparison with every centre."""
+    both = F.struct(F.col(vec_col).alias("_v"), norm(vec_col).alias("_norm"))
+    return vectors.select(*keep, F.explode(F.array(both)).alias("_b")).select(*keep, "_b._v", "_b._norm")
+
+
+def centre_similarities(vectors: DataFrame, centres: Sequence[Centre], vec_col: str = "vector",
+                        keep: tuple[str, ...] = ("word",)) -> DataFrame:
+    """One row per (vector, centre): ``keep`` columns, ``cluster`` and
+    ``similarity`` (cosine, null when undefined)."""
     scored = F.transform(_centre_literal(centres), lambda c: F.struct(
         c["cluster"].alias("cluster"),
-        cosine_similarity(v, c["center"], vnorm, c["norm"]).alias("similarity"),
-        F.sqrt(squared_distance(v, c["center"])).alias("distance")))
+        cosine_similarity("_v", c["center"], F.col("_norm"), c["norm"]).alias("similarity")))
+    return (_with_norms(vectors, vec_col, keep).select(*keep, F.explode(scored).alias("_s"))
+            .select(*keep, "_s.cluster", "_s.similarity"))
+
+
+def centre_distances(vectors: DataFrame, centres: Sequence[Centre], vec_col: str = "vector",
+                     keep: tuple[str, ...] = ("word",)) -> DataFrame:
+    """One row per (vector, centre): ``keep`` columns, ``cluster`` and
+    ``distance`` (Euclidean, null when lengths differ)."""
+    scored = F.transform(_centre_literal(centres), lambda c: F.struct(
+        c["cluster"].alias("cluster"),
+        F.sqrt(squared_distance(vec_col, c["center"])).alias("distance")))
     return (vectors.select(*keep, F.explode(scored).alias("_s"))
-            .select(*keep, "_s.cluster", "_s.similarity", "_s.distance"))
+            .select(*keep, "_s.cluster", "_s.distance"))
 
 
 def assign_by_cosine(vectors: DataFrame, centres: Sequence[Centre], vec_col: str = "vector",
@@ -63,13 +78,11 @@ def assign_by_cosine(vectors: DataFrame, centres: Sequence[Centre], vec_col: str
     """Each vector's most similar centre by cosine (ties to the highest id):
     ``keep``, ``cluster``, ``similarity``. Vectors with no defined
     similarity (zero norm, other length) give no row."""
-    v = F.col(vec_col)
-    vnorm = norm(v)
     sims = F.transform(_centre_literal(centres), lambda c: F.struct(
-        cosine_similarity(v, c["center"], vnorm, c["norm"]).alias("similarity"),
+        cosine_similarity("_v", c["center"], F.col("_norm"), c["norm"]).alias("similarity"),
         c["cluster"].alias("cluster")))
     best = F.array_max(F.filter(sims, lambda s: s["similarity"].isNotNull()))
-    return (vectors.select(*keep, best.alias("_b")).where(F.col("_b").isNotNull())
+    return (_with_norms(vectors, vec_col, keep).select(*keep, best.alias("_b")).where(F.col("_b").isNotNull())
             .select(*keep, F.col("_b.cluster").alias("cluster"),
                     F.col("_b.similarity").alias("similarity")))
 
@@ -104,8 +117,9 @@ def embed_documents(docs: DataFrame, vectors: DataFrame, dim: int, key: str = "l
     known = (vectors.where(F.size(vec_col) == dim)
              .select(F.col(word_col).alias("_term"), F.col(vec_col).alias("_vec")))
     zeros = F.array_repeat(F.lit(0.0), dim)
-    occ = docs.select(key, *carry, F.size(terms_col).alias("_n_terms"),
-                      F.explode_outer(terms_col).alias("_term"))
+    # Counted before they are exploded, so that no row keeps the whole list.
+    sized = docs.select(key, *carry, F.size(terms_col).alias("_n_terms"), F.col(terms_col).alias("_terms"))
+    occ = sized.select(key, *carry, "_n_terms", F.explode_outer("_terms").alias("_term"))
     joined = occ.join(known, "_term", "left")
     sums = (joined.groupBy(key)
             .agg(*[F.first(c).alias(c) for c in carry],

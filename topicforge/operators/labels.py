@@ -14,6 +14,10 @@ from topicforge.functions.vectors import argmax_lowest
 from topicforge.operators.ranking import ranked_list, top_n_per_group
 
 
+# Label lists that are read to the driver and sent to every task.
+MAX_GROUPS = 10_000
+
+
 def cluster_term_counts(docs: DataFrame, cluster_col: str = "cluster",
                         terms_col: str = "terms") -> DataFrame:
     """``(cluster, term, n)``: occurrences (not documents) of each term in
@@ -50,10 +54,13 @@ def attach_labels(docs: DataFrame, labels: DataFrame, group_col: str = "cluster"
     """Give every document the word list of its group; ``[]`` when the group
     has no label (or the document has no group). All documents are kept.
 
-    The label table has one row per group; the adaptive planner broadcasts
-    it when its measured size is small and otherwise uses a shuffle join
-    with skew splitting for a dominant group.
+    The label table has one row per group. It is read first and broadcast, so
+    documents are not shuffled and a dominant group overloads no task. Only a
+    table of more than ``MAX_GROUPS`` rows is joined by a shuffle.
     """
+    rows = labels.limit(MAX_GROUPS + 1).collect()
+    if len(rows) <= MAX_GROUPS:
+        labels = F.broadcast(docs.sparkSession.createDataFrame(rows, labels.schema))
     joined = docs.join(labels, group_col, "left")
     return joined.withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>")))
 

@@ -22,7 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicforge.functions.text import TOKEN_PATTERN
-from topicforge.operators.terms import VOCAB_SIZE
+
+# A count model holds its vocabulary on the driver and in every task, and LDA
+# a weight for each term and topic; refuse vocabularies beyond this many terms.
+MAX_TERMS = 20_000_000
 
 
 def _sql_string(s: str) -> str:
@@ -43,13 +46,12 @@ def terms_transformer(stopwords: list[str], text_col: str = "text", out_col: str
 
 
 def count_model(vocab: DataFrame, terms_col: str = "terms", out_col: str = "features",
-                max_terms: int = VOCAB_SIZE) -> CountVectorizerModel:
-    """A count model over a ranked vocabulary ``(term_id, term)``.
-
-    The vocabulary becomes part of the model (it is broadcast to every task
-    at transform time), so it is bounded by ``max_terms``.
-    """
-    rows = vocab.where(F.col("term_id") < max_terms).select("term_id", "term").collect()
+                max_terms: int = MAX_TERMS) -> CountVectorizerModel:
+    """A count model over a ranked vocabulary ``(term_id, term)``, all of it.
+    Fails, rather than leave terms out, when there are more than ``max_terms``."""
+    if vocab.where(F.col("term_id") >= max_terms).limit(1).count():
+        raise ValueError(f"the vocabulary has more than {max_terms} terms; choose a smaller one")
+    rows = vocab.select("term_id", "term").collect()
     terms = [r["term"] for r in sorted(rows, key=lambda r: r["term_id"])]
     return CountVectorizerModel.from_vocabulary(terms, inputCol=terms_col, outputCol=out_col)
 
@@ -116,20 +118,12 @@ def stage(model: PipelineModel, kind: type):
 
 
 def check_distinct_points(points: DataFrame, k: int, features: str) -> None:
-    """Raise unless there are at least ``k`` distinct points.
-
-    Distinct hashes imply distinct points, so a bounded prefix of the rows
-    whose hashes already show ``k`` distinct values settles the check
-    without shuffling every point. Only when the prefix falls short (small
-    or highly repetitive data) are all points compared exactly.
-    """
+    """Raise unless there are at least ``k`` distinct points, told apart by a
+    64-bit hash, which is all that is shuffled."""
     col = points[features]
     typ = dict(points.dtypes)[features]
     arr = col if typ.startswith("array") else vector_to_array(col)
-    prefix = points.select(F.xxhash64(arr).alias("h")).limit(max(100 * k, 10_000))
-    if prefix.distinct().count() >= k:
-        return
-    n = points.select(arr.alias("p")).distinct().limit(k).count()
+    n = points.select(F.xxhash64(arr).alias("h")).distinct().count()
     if n < k:
         raise ValueError(f"k-means needs at least k={k} distinct points, found {n}")
 
@@ -139,12 +133,18 @@ def fit_kmeans_model(points: DataFrame, k: int, seed: int = 1, path: str | None
                      tol: float = 1e-4) -> KMeansModel:
     """Euclidean k-means (k-means|| start) on an ``array<double>`` or vector
     column; saved to ``path`` when given, overwriting. Fails clearly when
-    there are fewer than ``k`` distinct points."""
+    there are fewer than ``k`` distinct points. The parallel start can settle on
+    fewer than ``k`` centres all the same; it is then repeated with other seeds."""
     typ = dict(points.dtypes)[features]
     vec = array_to_vector(features) if typ.startswith("array") else F.col(features)
     data = points.select(key, vec.alias("features")).sortWithinPartitions(key)
     check_distinct_points(data, k, "features")
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(data)
+    for attempt in range(5):
+        model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=tol, featuresCol="features").fit(data)
+        if len(model.clusterCenters()) == k:
+            break
+    else:
+        raise ValueError(f"k-means found fewer than {k} centres with five seeds")
     if path:
         save(model, path)
     return model

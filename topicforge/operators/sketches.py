@@ -1,101 +1,32 @@
-"""One-pass, bounded-memory summaries: distinct counts and heavy hitters.
-
-Heavy hitters use Misra-Gries summaries, which are mergeable: every task
-keeps at most ``capacity`` counters per group while it streams through its
-rows (batch counts are merged in and the summary is shrunk by subtracting
-the (capacity+1)-th largest counter), and the per-task summaries are summed
-by an ordinary aggregation. An estimate never exceeds the true count and
-falls short of it by at most ``N / (capacity + 1)``, where ``N`` is the
-group's number of occurrences, because the per-task shortfalls add up to at
-most that. Memory per task is bounded by ``capacity`` plus one Arrow batch,
-whatever the data size or skew.
-"""
+"""One-pass, bounded-memory summaries: distinct counts and frequent items."""
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_ITEM = "_item"
-_GROUP = "_group"
-
-# Ship the summary code with each task so executors need no installed copy
-# of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction of counters indexed by (group, item)."""
-    sizes = counts.groupby(level=0).transform("size")
-    if (sizes <= capacity).all():
-        return counts
-    ranks = counts.groupby(level=0).rank(method="first", ascending=False)
-    cut = counts.where(ranks == capacity + 1).groupby(level=0).transform("max").fillna(0)
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
 
-def _summarize(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = totals = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            batch = pdf.groupby([_GROUP, _ITEM], sort=False).size()
-            sizes = pdf.groupby(_GROUP, sort=False).size()
-            if counters is None:
-                counters, totals = _shrink(batch, capacity), sizes
-            else:
-                totals = totals.add(sizes, fill_value=0)
-                counters = _shrink(counters.add(batch, fill_value=0), capacity)
-        if counters is None:
-            return
-        items = counters.reset_index()
-        items.columns = [_GROUP, _ITEM, "est"]
-        tot = totals.reset_index()
-        tot.columns = [_GROUP, "est"]
-        tot[_ITEM] = None
-        out = pd.concat([items, tot[[_GROUP, _ITEM, "est"]]], ignore_index=True)
-        out["est"] = out["est"].astype("int64")
-        yield out
-    return run
+# Items a frequent-items sketch keeps for each group.
+TRACKED = 10_000
 
 
 def heavy_hitters(occurrences: DataFrame, item_col: str, group_col: str | None = None,
-                  support: float = 0.01, guard: float = 0.005,
-                  tolerance: float = 0.005) -> DataFrame:
+                  support: float = 0.01, guard: float = 0.005) -> DataFrame:
     """Frequent items of ``occurrences`` (one row per occurrence).
 
     Reports every item whose count is at least ``support`` of its group's
-    occurrences, none below ``guard``, with an estimate ``n_est`` within
-    ``tolerance`` of the true count. Returns ``(group, item, n_est)`` (no
-    group column when ``group_col`` is None).
+    occurrences and none below ``guard``, with an estimated count ``n_est``:
+    ``(group, item, n_est)`` (no group column when ``group_col`` is None). Every
+    task sends one sketch per group, whatever the number of occurrences.
     """
-    eps = min(tolerance, support - guard) / 2
-    capacity = math.ceil(1 / eps) - 1
-    grp = F.col(group_col) if group_col else F.lit(0)
-    gtype = dict(occurrences.dtypes)[group_col] if group_col else "int"
-    rows = occurrences.select(grp.alias(_GROUP), F.col(item_col).cast("string").alias(_ITEM)) \
-        .where(F.col(_ITEM).isNotNull())
-    schema = T.StructType([T.StructField(_GROUP, T._parse_datatype_string(gtype)),
-                           T.StructField(_ITEM, T.StringType()),
-                           T.StructField("est", T.LongType())])
-    summaries = rows.mapInPandas(_summarize(capacity), schema)
-    merged = summaries.groupBy(_GROUP, _ITEM).agg(F.sum("est").alias("est"))
-    totals = merged.where(F.col(_ITEM).isNull()).select(_GROUP, F.col("est").alias("_n"))
-    items = merged.where(F.col(_ITEM).isNotNull())
-    picked = (items.join(totals, _GROUP)
-              .where(F.col("est") >= F.lit(support - eps) * F.col("_n")))
-    cols = ([F.col(_GROUP).alias(group_col)] if group_col else []) + [
-        F.col(_ITEM).alias(item_col), F.col("est").alias("n_est")]
-    return picked.select(*cols)
+    groups = [group_col] if group_col else []
+    sketch = F.expr(f"approx_top_k(`{item_col}`, {math.ceil(2 / guard)}, {TRACKED})")
+    tops = (occurrences.where(F.col(item_col).isNotNull()).groupBy(*groups)
+            .agg(F.count(F.lit(1)).alias("_n"), sketch.alias("_top")))
+    return (tops.select(*groups, "_n", F.explode("_top").alias("_t"))
+            .where(F.col("_t.count") >= (support + guard) / 2 * F.col("_n"))
+            .select(*groups, F.col("_t.item").alias(item_col), F.col("_t.count").alias("n_est")))
 
 
 def approx_distinct_and_rows(df: DataFrame, array_col: str, rsd: float = 0.01,

@@ -13,9 +13,6 @@ from topicforge.operators.ranking import rank_all, top_n
 # Documents with at most this many terms are too short to cluster.
 MIN_TERMS = 20
 
-# Default vocabulary cap of the count model (2^18 terms).
-VOCAB_SIZE = 262_144
-
 
 def add_tokens(docs: DataFrame, text_col: str = "text", out_col: str = "tokens",
                pattern: str = TOKEN_PATTERN) -> DataFrame:
@@ -59,21 +56,3 @@ def vocabulary(docs: DataFrame, terms_col: str = "terms", size: int | None = Non
     else:
         ranked = rank_all(totals, vocab_order(), "term_id", base=0)
     return ranked.select("term_id", "term", "term_count")
-
-
-def document_term_counts(docs: DataFrame, vocab: DataFrame, key: str = "line_id",
-                         terms_col: str = "terms") -> DataFrame:
-    """``(key, term_id, term, n)``: occurrences of each vocabulary term in each
-    document. Terms outside the vocabulary are ignored."""
-    counts = (docs.select(key, F.explode(terms_col).alias("term"))
-              .groupBy(key, "term").agg(F.count(F.lit(1)).alias("n")))
-    return counts.join(vocab.select("term_id", "term"), "term").select(key, "term_id", "term", "n")
-
-
-def sparse_counts(term_counts: DataFrame, key: str = "line_id") -> DataFrame:
-    """``(key, term_ids, term_counts)`` with ids ascending, from
-    ``document_term_counts`` output."""
-    return (term_counts.groupBy(key)
-            .agg(F.sort_array(F.collect_list(F.struct("term_id", "n"))).alias("_c"))
-            .select(key, F.col("_c.term_id").alias("term_ids"),
-                    F.col("_c.n").alias("term_counts")))

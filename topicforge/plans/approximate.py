@@ -10,7 +10,6 @@ from topicforge.operators.sketches import approx_distinct_and_rows, heavy_hitter
 from topicforge.plans.articles import scored_articles
 from topicforge.plans.categories import load_categorized_pages
 from topicforge.plans.corpus import corpus_terms
-from topicforge.sources.tables import spread
 
 
 def approx_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +29,13 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(category, n_est)``: every category with at least 1% of all
     occurrences, none under 0.5%, counts within 0.5% of all occurrences."""
-    occ = category_occurrences(spread(load_categorized_pages(spark, data_dir)))
-    return heavy_hitters(occ, "category", support=0.01, guard=0.005, tolerance=0.005)
+    occ = category_occurrences(load_categorized_pages(spark, data_dir))
+    return heavy_hitters(occ, "category", support=0.01, guard=0.005)
 
 
 def approx_top_cluster_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(cluster, term, n_est)``: per cluster, every term with at least 2% of
     the cluster's occurrences, none under 1%, counts within 1%."""
-    arts = spread(scored_articles(spark, data_dir))
+    arts = scored_articles(spark, data_dir)
     occ = arts.select("cluster", F.explode("terms").alias("term"))
-    return heavy_hitters(occ, "term", "cluster", support=0.02, guard=0.01, tolerance=0.01)
+    return heavy_hitters(occ, "term", "cluster", support=0.02, guard=0.01)

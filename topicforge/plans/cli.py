@@ -22,7 +22,11 @@ Modes:
   otherwise it runs with the ``--every`` trigger interval. Static inputs
   (stop words, saved vectors and centres) come from ``--data-dir``.
 
-``--data-dir`` holds the input tables as ``<name>.parquet``. With
+``--data-dir`` holds the input tables as ``<name>.parquet``. Files can be given
+instead: ``prepare`` reads raw dumps (``--abstracts``, ``--pages``), the topic
+modes read JSON Lines (``--documents``) such as ``OUT/abstracts``, and
+``categories`` reads them from ``--pages``. Stop words come from the text file
+``--stopwords``, else from the tables, else from Spark's English list. With
 ``--no-train`` saved models under ``--model-dir`` are loaded instead of
 fitted. The session (master, memory, ``spark.checkpoint.dir``) comes from
 ``spark-submit``.
@@ -37,7 +41,10 @@ from pyspark.sql import SparkSession
 from topicforge.operators.centres import collect_centres
 from topicforge.plans import categories, dumps, topics
 from topicforge.plans.corpus import load_documents, stopwords
-from topicforge.sources.tables import read_table, spread
+from topicforge.sources.dumps import read_dump_records
+from topicforge.sources.jsonl import read_categorized_pages, read_documents
+from topicforge.sources.stopwords import collect_stopwords, english_stopwords, read_stopwords
+from topicforge.sources.tables import read_table
 from topicforge.streaming import jobs as streams
 
 STREAM_SOURCES = {
@@ -87,19 +94,28 @@ def _write(df, path):
     df.write.mode("overwrite").parquet(path)
 
 
-def run(spark: SparkSession, mode: str, data_dir: str, out: str, train: bool = True,
-        model_dir: str | None = None, k: int | None = None) -> None:
+def run(spark: SparkSession, mode: str, data_dir: str | None, out: str, train: bool = True,
+        model_dir: str | None = None, k: int | None = None, documents: str | None = None,
+        stop_file: str | None = None, abstracts: str | None = None, pages: str | None = None) -> None:
     if mode == "categories":
-        ranked, summary = categories.profile(categories.load_categorized_pages(spark, data_dir))
+        ranked, summary = categories.profile(
+            read_categorized_pages(spark, pages) if pages else categories.load_categorized_pages(spark, data_dir))
         _write(ranked, f"{out}/profile")
         _write(summary, f"{out}/summary")
         return
     if mode == "prepare":
-        dumps.prepare_abstracts(read_table(spark, data_dir, "abstract_records"), f"{out}/abstracts")
-        dumps.prepare_pages(read_table(spark, data_dir, "page_records"), f"{out}/categories")
+        for path, table, tag, prepare, name in (
+                (abstracts, "abstract_records", "doc", dumps.prepare_abstracts, "abstracts"),
+                (pages, "page_records", "page", dumps.prepare_pages, "categories")):
+            if path or data_dir:
+                records = read_dump_records(spark, path, tag) if path else read_table(spark, data_dir, table)
+                prepare(records, f"{out}/{name}")
         return
-    docs = spread(load_documents(spark, data_dir))
-    stop = stopwords(spark, data_dir)
+    docs = read_documents(spark, documents) if documents else load_documents(spark, data_dir)
+    if stop_file:
+        stop = collect_stopwords(read_stopwords(spark, stop_file))
+    else:
+        stop = stopwords(spark, data_dir) if data_dir else english_stopwords()
     kw = {"train": train, "model_dir": model_dir}
     if k:
         kw["k"] = k
@@ -122,7 +138,11 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="topicforge", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("mode", choices=["occurrence", "centroid", "lda", "categories", "prepare", "stream"])
-    p.add_argument("--data-dir", required=True)
+    p.add_argument("--data-dir")
+    p.add_argument("--abstracts")
+    p.add_argument("--pages")
+    p.add_argument("--documents")
+    p.add_argument("--stopwords")
     p.add_argument("--out", required=True)
     p.add_argument("--model-dir")
     p.add_argument("--no-train", action="store_true")
@@ -133,6 +153,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--once", action="store_true")
     p.add_argument("--every", default="1 minute")
     a = p.parse_args(argv)
+    given = {"prepare": a.abstracts or a.pages, "categories": a.pages, "stream": None}.get(a.mode, a.documents)
+    if not (a.data_dir or given):
+        p.error(f"{a.mode} needs --data-dir or files to read")
     spark = SparkSession.builder.appName(f"topicforge-{a.mode}").getOrCreate()
     if a.mode == "stream":
         if not (a.job and a.source and a.checkpoint):
@@ -141,7 +164,8 @@ def main(argv: list[str] | None = None) -> None:
                              once=a.once, every=a.every)
         query.awaitTermination()
         return
-    run(spark, a.mode, a.data_dir, a.out, train=not a.no_train, model_dir=a.model_dir, k=a.k)
+    run(spark, a.mode, a.data_dir, a.out, train=not a.no_train, model_dir=a.model_dir, k=a.k,
+        documents=a.documents, stop_file=a.stopwords, abstracts=a.abstracts, pages=a.pages)
 
 
 if __name__ == "__main__":

@@ -13,7 +13,7 @@ from topicforge.operators.terms import (MIN_TERMS, add_terms, add_tokens, keep_l
 from topicforge.session import shared_dir
 from topicforge.sources.jsonl import corrupt_lines, parse_documents
 from topicforge.sources.stopwords import collect_stopwords, stopword_table
-from topicforge.sources.tables import read_table, spread
+from topicforge.sources.tables import read_table
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +43,12 @@ def clean_document_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_id, tokens)``: lower-cased word tokens of four or more characters."""
-    return add_tokens(spread(load_documents(spark, data_dir))).select("line_id", "tokens")
+    return add_tokens(load_documents(spark, data_dir)).select("line_id", "tokens")
 
 
 def corpus_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed documents with their ordered ``terms`` (stop words removed)."""
-    docs = spread(load_documents(spark, data_dir))
+    docs = load_documents(spark, data_dir)
     return add_terms(docs, stopwords(spark, data_dir))
 
 

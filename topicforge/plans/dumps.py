@@ -5,21 +5,21 @@ keyed by ``rec_offset``."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from topicforge.functions.text import category_links, clean_categories, clean_text
 from topicforge.operators.categories import category_counts
 from topicforge.operators.terms import add_terms, vocabulary
-from topicforge.session import work_path
+from topicforge.session import input_path
 from topicforge.sources.dumps import (abstracts_from_flagged, clean_abstracts, flag_records,
                                       malformed_records, pages_from_flagged, parse_abstract_records,
                                       parse_page_records, read_dump_records)
 from topicforge.sources.jsonl import write_jsonl
 from topicforge.sources.stopwords import collect_stopwords
-from topicforge.sources.tables import read_table, spread
+from topicforge.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +34,12 @@ def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_abstract_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(rec_offset, title, text)``: decoded, uncleaned articles."""
-    return parse_abstract_records(spread(abstract_records(spark, data_dir)))
+    return parse_abstract_records(abstract_records(spark, data_dir))
 
 
 def read_page_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(rec_offset, title, ns, text, is_redirect)``: decoded pages."""
-    return parse_page_records(spread(page_records(spark, data_dir)))
+    return parse_page_records(page_records(spark, data_dir))
 
 
 def with_categories(pages: DataFrame) -> DataFrame:
@@ -77,58 +77,48 @@ def page_category_counts_from_dump(spark: SparkSession, data_dir: str) -> DataFr
     return category_counts(page_categories(spark, data_dir))
 
 
+def _prepare(records: DataFrame, tag: str, articles: Callable[[DataFrame], DataFrame],
+             fields: list[str], out_path: str | None) -> tuple[DataFrame, int, bool]:
+    """The rows made of the well-formed records, the number of malformed ones,
+    and whether ``fields`` were written as JSON Lines (an existing folder at
+    ``out_path`` is left untouched). The malformed are counted while writing."""
+    flagged = flag_records(records, tag)
+    bad, seen = F.count(F.when(~F.col("_ok"), 1)), Observation()
+    written = bool(out_path) and write_jsonl(
+        articles(flagged.observe(seen, bad.alias("bad"))).select(fields), out_path)
+    n_bad = seen.get["bad"] if written else flagged.agg(bad).first()[0]
+    if n_bad:
+        log.warning("skipped %d malformed <%s> records", n_bad, tag)
+    return articles(flagged), n_bad, written
+
+
 def prepare_abstracts(records: DataFrame, out_path: str | None = None) -> tuple[DataFrame, int, bool]:
-    """Raw abstract records to cleaned ``(rec_offset, title, text)``.
-
-    Returns the articles, the number of malformed records skipped and
-    whether the JSON Lines output was written (an existing folder at
-    ``out_path`` is left untouched). The records are parsed once for the
-    count and the write, persisted only while both run.
-    """
-    flagged = flag_records(spread(records), "doc").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_bad = flagged.where(~F.col("_ok")).count()
-        if n_bad:
-            log.warning("skipped %d malformed abstract records", n_bad)
-        written = False
-        if out_path:
-            written = write_jsonl(clean_abstracts(abstracts_from_flagged(flagged)).select("title", "text"),
-                                  out_path)
-    finally:
-        flagged.unpersist()
-    return clean_abstracts(parse_abstract_records(spread(records))), n_bad, written
+    """Raw abstract records to cleaned ``(rec_offset, title, text)``, optionally
+    written as JSON Lines; with the number of malformed records skipped and
+    whether the output was written."""
+    return _prepare(records, "doc", lambda x: clean_abstracts(abstracts_from_flagged(x)),
+                    ["title", "text"], out_path)
 
 
 def prepare_abstract_corpus(spark: SparkSession, data_dir: str,
                             out_path: str | None = None) -> DataFrame:
     """The cleaned documents file the topic jobs read, written as JSON Lines
-    to ``out_path`` (default: under the shared work folder)."""
-    out = out_path or work_path(spark, "corpus", "abstracts")
+    to ``out_path`` (default: a folder for this version of the dump)."""
+    out = out_path or input_path(spark, "corpus/abstracts", table_path(data_dir, "abstract_records"))
     articles, _, _ = prepare_abstracts(abstract_records(spark, data_dir), out)
     return articles
 
 
 def prepare_pages(records: DataFrame, out_path: str | None = None) -> tuple[DataFrame, int, bool]:
     """Raw page records to ``(rec_offset, title, categories)`` of categorised
-    pages, optionally written as JSON Lines (existing output kept)."""
-    flagged = flag_records(spread(records), "page").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_bad = flagged.where(~F.col("_ok")).count()
-        if n_bad:
-            log.warning("skipped %d malformed page records", n_bad)
-        written = False
-        if out_path:
-            pages = with_categories(pages_from_flagged(flagged)).where(F.size("categories") > 0)
-            written = write_jsonl(pages.select("title", "categories"), out_path)
-    finally:
-        flagged.unpersist()
-    pages = with_categories(parse_page_records(spread(records))).where(F.size("categories") > 0)
-    return pages, n_bad, written
+    pages, with the same extras as ``prepare_abstracts``."""
+    return _prepare(records, "page", lambda x: with_categories(pages_from_flagged(x)).where(F.size("categories") > 0),
+                    ["title", "categories"], out_path)
 
 
 def prepare_category_corpus(spark: SparkSession, data_dir: str,
                             out_path: str | None = None) -> DataFrame:
-    out = out_path or work_path(spark, "corpus", "categories")
+    out = out_path or input_path(spark, "corpus/categories", table_path(data_dir, "page_records"))
     pages, _, _ = prepare_pages(page_records(spark, data_dir), out)
     return pages
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicforge.operators import labels as lab
-from topicforge.operators.centres import (assign_by_cosine, collect_centres, embed_documents,
-                                          nearest_centre, pair_scores)
+from topicforge.operators.centres import (assign_by_cosine, centre_distances, centre_similarities,
+                                          collect_centres, embed_documents, nearest_centre)
 from topicforge.operators.models import fit_kmeans_model, kmeans_centre_table
 from topicforge.plans.articles import centroid_label_table
 from topicforge.plans.corpus import long_documents
@@ -16,6 +16,10 @@ from topicforge.session import shared_dir, work_path
 from topicforge.sources.tables import read_table
 
 
+# Values of a saved word vector; vectors of another length are not used.
+VECTOR_SIZE = 32
+
+
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "word_vectors")
 
@@ -24,23 +28,14 @@ def centres(spark: SparkSession, data_dir: str):
     return collect_centres(read_table(spark, data_dir, "kmeans_centres"))
 
 
-def vector_dim(vectors: DataFrame, vec_col: str = "vector") -> int:
-    """The length most vectors of the table have (ties to the longer)."""
-    row = (vectors.groupBy(F.size(vec_col).alias("d")).count()
-           .orderBy(F.desc("count"), F.desc("d")).first())
-    return int(row["d"])
-
-
 def word_centre_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, cluster, similarity)`` for every word and centre."""
-    return pair_scores(word_vectors(spark, data_dir), centres(spark, data_dir)).select(
-        "word", "cluster", "similarity")
+    return centre_similarities(word_vectors(spark, data_dir), centres(spark, data_dir))
 
 
 def word_centre_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(word, cluster, distance)`` for every word and centre."""
-    return pair_scores(word_vectors(spark, data_dir), centres(spark, data_dir)).select(
-        "word", "cluster", "distance")
+    return centre_distances(word_vectors(spark, data_dir), centres(spark, data_dir))
 
 
 def assign_words_to_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +55,7 @@ def embedded_long_documents(spark: SparkSession, data_dir: str, dim: int,
 
 def embed_documents_with_saved_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_id, embedding, n_known)`` for every long document."""
-    dim = vector_dim(word_vectors(spark, data_dir))
-    return embedded_long_documents(spark, data_dir, dim)
+    return embedded_long_documents(spark, data_dir, VECTOR_SIZE)
 
 
 def _centre_dim(cs) -> int:
@@ -88,19 +82,18 @@ def label_new_documents_by_centroid(spark: SparkSession, data_dir: str, n: int =
 def occurrence_topics_with_saved_centres(spark: SparkSession, data_dir: str,
                                          n: int = 20) -> DataFrame:
     """``(cluster, rank, term, n)``: documents assigned to the saved centres,
-    each cluster named by its ``n`` commonest terms."""
-    cs = centres(spark, data_dir)
-    emb = embedded_long_documents(spark, data_dir, _centre_dim(cs), carry=("terms",))
-    scored = nearest_centre(emb, cs, distance_col=None)
-    return lab.top_terms(lab.cluster_term_counts(scored), n)
+    each cluster named by its ``n`` commonest terms. The clusters are joined back
+    to the term lists, which so are never copied."""
+    scored = assign_documents_to_saved_centres(spark, data_dir).select("line_id", "cluster")
+    docs = long_documents(spark, data_dir).select("line_id", "terms").join(scored, "line_id")
+    return lab.top_terms(lab.cluster_term_counts(docs), n)
 
 
 def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long documents' saved-vector embeddings, checkpointed: the fit, the
     distinct-point check and the assignment all read them."""
-    dim = vector_dim(word_vectors(spark, data_dir))
     shared_dir(spark)
-    return embedded_long_documents(spark, data_dir, dim).checkpoint()
+    return embedded_long_documents(spark, data_dir, VECTOR_SIZE).checkpoint()
 
 
 def fit_kmeans(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 1,

@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 from topicforge.functions.vectors import argmax_lowest
 from topicforge.operators import labels as lab
 from topicforge.operators import models as mdl
-from topicforge.operators.terms import VOCAB_SIZE, keep_long, vocabulary
+from topicforge.operators.terms import keep_long, vocabulary
 from topicforge.plans.articles import centroid_label_table
-from topicforge.plans.corpus import load_documents, stopwords
+from topicforge.plans.corpus import document_lines, stopwords
 from topicforge.plans.dumps import prepare_abstracts
-from topicforge.session import shared_dir, work_path
-from topicforge.sources.tables import read_table, spread
+from topicforge.session import input_path, shared_dir, work_path
+from topicforge.sources.jsonl import parse_documents
+from topicforge.sources.tables import read_table, table_path
 
 
 @dataclass
@@ -49,17 +50,18 @@ class TopicRun:
 
 def default_w2v_partitions(spark: SparkSession) -> int:
     """Word2Vec partitions: MLlib's serial default (1) leaves a cluster idle;
-    a few partitions train much faster at a small cost in accuracy."""
-    return max(1, min(4, spark.sparkContext.defaultParallelism))
+    one for each core trains much faster at a small cost in accuracy."""
+    return max(1, spark.sparkContext.defaultParallelism)
 
 
 def fit_features(docs: DataFrame, stop: list[str], counts: bool, vectors: bool,
                  w2v_partitions: int | None = None, seed: int = 1,
-                 max_terms: int = VOCAB_SIZE) -> tuple[PipelineModel, DataFrame]:
+                 vocabulary_size: int | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit the feature pipeline on all ``docs``: terms, then optionally term
     counts over the ranked vocabulary and Word2Vec document vectors.
 
-    Returns the model and ``docs`` featurised by it. The term lists are
+    The vocabulary holds every term, unless a smaller size is asked for.
+    Returns the model and ``docs``, without their text, featurised by it. The term lists are
     computed once and checkpointed: the vocabulary, every Word2Vec pass and
     the featurising all read them instead of tokenising the corpus again.
     """
@@ -67,12 +69,10 @@ def fit_features(docs: DataFrame, stop: list[str], counts: bool, vectors: bool,
     terms_tf = mdl.terms_transformer(stop)
     stages = [terms_tf]
     shared_dir(spark)
-    with_terms = terms_tf.transform(docs).checkpoint()
+    with_terms = terms_tf.transform(docs).drop("text").checkpoint()
     terms = with_terms.select("terms")
     if counts:
-        # The count model holds its vocabulary on the driver, capped at
-        # max_terms, so a distributed top-k of that size is all it needs.
-        stages.append(mdl.count_model(vocabulary(terms, size=max_terms), max_terms=max_terms))
+        stages.append(mdl.count_model(vocabulary(terms, size=vocabulary_size)))
     if vectors:
         parts = w2v_partitions or default_w2v_partitions(spark)
         stages.append(mdl.fit_word_vectors(terms, num_partitions=parts, seed=seed))
@@ -169,46 +169,53 @@ def lda_topics(docs: DataFrame, stop: list[str], k: int = 15, n: int = 10,
 
 
 def _corpus(spark: SparkSession, data_dir: str):
-    return spread(load_documents(spark, data_dir)), stopwords(spark, data_dir)
+    """Documents and stop words. Lines are dealt out by their id, so a model
+    doesn't depend on how the files are cut."""
+    lines = document_lines(spark, data_dir).repartition("line_id")
+    return parse_documents(lines), stopwords(spark, data_dir)
+
+
+def _models_of(spark: SparkSession, data_dir: str, name: str, table: str = "abstract_lines") -> str:
+    """Where the models fitted on this version of a table are kept."""
+    return input_path(spark, f"models/{name}", table_path(data_dir, table))
+
+
+def _run(job, spark: SparkSession, data_dir: str, **options) -> TopicRun:
+    docs, stop = _corpus(spark, data_dir)
+    return job(docs, stop, model_dir=_models_of(spark, data_dir, job.__name__), **options)
 
 
 def topics_by_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_id, title, cluster, topic_words)`` with k=20 clusters named by
     their 20 commonest terms."""
-    docs, stop = _corpus(spark, data_dir)
-    return occurrence_topics(docs, stop).documents
+    return _run(occurrence_topics, spark, data_dir).documents
 
 
 def topics_by_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_id, title, cluster, topic_words)`` with k=15 clusters named by
     the 5 words nearest their centre."""
-    docs, stop = _corpus(spark, data_dir)
-    return centroid_topics(docs, stop).documents
+    return _run(centroid_topics, spark, data_dir).documents
 
 
 def topics_by_lda(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_id, title, topic_distribution, cluster, topic_words)`` from a
     15-topic LDA model."""
-    docs, stop = _corpus(spark, data_dir)
-    return lda_topics(docs, stop, perplexity=False).documents
+    return _run(lda_topics, spark, data_dir, perplexity=False).documents
 
 
 def lda_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(topic, rank, term, weight)``: the 10 heaviest terms of all 15 topics."""
-    docs, stop = _corpus(spark, data_dir)
-    return lda_topics(docs, stop, perplexity=False).labels
+    return _run(lda_topics, spark, data_dir, perplexity=False).labels
 
 
 def infer_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_id, topic_distribution)`` for every long document."""
-    docs, stop = _corpus(spark, data_dir)
-    return lda_topics(docs, stop, perplexity=False).documents.select("line_id", "topic_distribution")
+    return _run(lda_topics, spark, data_dir, perplexity=False).documents.select("line_id", "topic_distribution")
 
 
 def lda_log_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the log perplexity of the fitted model on its training documents."""
-    docs, stop = _corpus(spark, data_dir)
-    value = lda_topics(docs, stop).extras["log_perplexity"]
+    value = _run(lda_topics, spark, data_dir).extras["log_perplexity"]
     return spark.createDataFrame([(float(value),)], "log_perplexity double")
 
 
@@ -216,7 +223,7 @@ def train_word_vectors(spark: SparkSession, data_dir: str, model_dir: str | None
     """``(word, vector)`` for every term with at least 5 occurrences; the
     vectors are saved inside the feature model."""
     docs, stop = _corpus(spark, data_dir)
-    path = _models_dir(spark, model_dir, "word_vectors")
+    path = model_dir or _models_of(spark, data_dir, "word_vectors")
     fm, _ = _features(docs, stop, f"{path}/features", True, False, True, None, 1)
     return mdl.word_vector_table(mdl.stage(fm, Word2VecModel))
 
@@ -226,14 +233,13 @@ def fit_preprocessing(spark: SparkSession, data_dir: str, model_dir: str | None
     documents, save it, and return the long documents featurised:
     ``(line_id, title, terms, term_ids, term_counts, embedding)``."""
     docs, stop = _corpus(spark, data_dir)
-    path = _models_dir(spark, model_dir, "preprocessing")
+    path = model_dir or _models_of(spark, data_dir, "preprocessing")
     _, featurised = _features(docs, stop, f"{path}/features", True, True, True, None, 1)
     long = keep_long(featurised)
-    sparse = F.from_json(F.to_json(F.struct(F.col("features").alias("v"))),
-                         "v struct<indices: array<int>, values: array<double>>")
+    sparse = F.unwrap_udt("features")
     return long.select("line_id", "title", "terms",
-                       sparse["v"]["indices"].alias("term_ids"),
-                       F.transform(sparse["v"]["values"], lambda x: x.cast("long")).alias("term_counts"),
+                       sparse["indices"].alias("term_ids"),
+                       F.transform(sparse["values"], lambda x: x.cast("long")).alias("term_counts"),
                        vector_to_array("embedding").alias("embedding"))
 
 
@@ -253,7 +259,7 @@ def fit_all_models(docs: DataFrame, stop: list[str], model_dir: str, k_clusters:
 def fit_and_save_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Training run: fit and save every model; returns ``(model, path, detail)``."""
     docs, stop = _corpus(spark, data_dir)
-    path = _models_dir(spark, model_dir, "saved")
+    path = model_dir or _models_of(spark, data_dir, "saved")
     models = fit_all_models(docs, stop, path)
     fm = models["features"]
     n_vocab = len(mdl.stage(fm, CountVectorizerModel).vocabulary)
@@ -285,9 +291,10 @@ def score_with_saved(docs: DataFrame, model_dir: str, key: str = "line_id",
 
 
 def score_with_saved_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Restart without training: load the saved models (fitting them first
-    only if none were ever saved) and label the documents."""
-    path = _models_dir(spark, model_dir, "saved")
+    """Restart without training: load the models in ``model_dir``, by default
+    those fitted on this corpus, and label the documents. Models that don't exist
+    yet are fitted first."""
+    path = model_dir or _models_of(spark, data_dir, "saved")
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/lda")
     if not jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
         fit_and_save_models(spark, data_dir, path)
@@ -314,39 +321,37 @@ def topics_from_abstract_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(rec_offset, title, cluster, topic_words)`` from the raw abstract dump."""
     records = read_table(spark, data_dir, "abstract_records")
     stop = stopwords(spark, data_dir)
-    return abstract_dump_topics(records, stop).documents
+    return abstract_dump_topics(records, stop, model_dir=_models_of(
+        spark, data_dir, "abstract_dump", "abstract_records")).documents
 
 
 def occurrence_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(cluster, rank, term, n)``: the label table of ``topics_by_occurrence``
     for every cluster present."""
-    docs, stop = _corpus(spark, data_dir)
-    return occurrence_topics(docs, stop).labels
+    return _run(occurrence_topics, spark, data_dir).labels
 
 
 def occurrence_topic_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(cluster, rank, line_id, title)``: up to 20 example documents per
     cluster of ``topics_by_occurrence``, lowest ``line_id`` first."""
-    docs, stop = _corpus(spark, data_dir)
-    return occurrence_topics(docs, stop).members
+    return _run(occurrence_topics, spark, data_dir).members
 
 
 def centroid_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(cluster, rank, word, similarity)``: the label table of
     ``topics_by_centroid``."""
-    docs, stop = _corpus(spark, data_dir)
-    return centroid_topics(docs, stop).labels
+    return _run(centroid_topics, spark, data_dir).labels
 
 
 def lda_topic_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(cluster, rank, line_id, title)``: up to 20 example documents per
     dominant LDA topic, lowest ``line_id`` first."""
-    docs, stop = _corpus(spark, data_dir)
-    return lda_topics(docs, stop, perplexity=False).members
+    return _run(lda_topics, spark, data_dir, perplexity=False).members
 
 
 def abstract_dump_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(cluster, rank, term, n)``: the label table of
     ``topics_from_abstract_dump``."""
     records = read_table(spark, data_dir, "abstract_records")
-    return abstract_dump_topics(records, stopwords(spark, data_dir)).labels
+    return abstract_dump_topics(records, stopwords(spark, data_dir), model_dir=_models_of(
+        spark, data_dir, "abstract_dump", "abstract_records")).labels

@@ -10,7 +10,7 @@ markup, wrong root element, text after the closing tag) is quarantined
 instead of parsed.
 
 ``read_dump_records`` turns a raw dump file into such a record table by
-splitting the text on the closing tag, which lets Spark split one huge
+splitting the text on the opening tag, which lets Spark split one huge
 (plain or bzip2) file into many tasks.
 """
 
@@ -30,9 +30,8 @@ _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-ABSTRACT_SCHEMA = "title string, abstract string, _corrupt_record string"
-PAGE_SCHEMA = ("title string, ns int, redirect string, "
-               "revision struct<text: string>, _corrupt_record string")
+ABSTRACT_FIELDS = "title: string, abstract: string"
+PAGE_FIELDS = "title: string, ns: int, redirect: string, revision: struct<text: string>"
 
 
 def _whole_element(record: Column, tag: str) -> Column:
@@ -43,8 +42,15 @@ def _whole_element(record: Column, tag: str) -> Column:
 def flag_records(records: DataFrame, tag: str, record_col: str = "record") -> DataFrame:
     """The records with their parse (``_x``) and a well-formed flag (``_ok``),
     so that one parse can feed both the articles and the quarantine."""
-    schema = ABSTRACT_SCHEMA if tag == "doc" else PAGE_SCHEMA
-    return _parsed(records, schema, tag, record_col)
+    rec = F.col(record_col)
+    fields = ABSTRACT_FIELDS if tag == "doc" else PAGE_FIELDS
+    # Inside a parent, so that two records on one row show up as two.
+    parent = F.from_xml(F.concat(F.lit("<r>"), rec, F.lit("</r>")),
+                        f"{tag} array<struct<{fields}>>, _corrupt_record string", _XML_OPTIONS)
+    ok = (_whole_element(rec, tag) & parent["_corrupt_record"].isNull()
+          & (F.size(parent[tag]) == 1))
+    return (records.withColumn("_x", F.element_at(parent[tag], 1))
+            .withColumn("_ok", F.coalesce(ok, F.lit(False))))
 
 
 def abstracts_from_flagged(flagged: DataFrame, keep: tuple[str, ...] = ("rec_offset",)) -> DataFrame:
@@ -60,13 +66,6 @@ def pages_from_flagged(flagged: DataFrame, keep: tuple[str, ...] = ("rec_offset"
         F.col("_x.redirect").isNotNull().alias("is_redirect"))
 
 
-def _parsed(records: DataFrame, schema: str, tag: str, record_col: str) -> DataFrame:
-    rec = F.col(record_col)
-    x = F.from_xml(rec, schema, _XML_OPTIONS)
-    ok = _whole_element(rec, tag) & x.isNotNull() & x["_corrupt_record"].isNull()
-    return records.withColumn("_x", x).withColumn("_ok", ok)
-
-
 def parse_abstract_records(records: DataFrame, record_col: str = "record",
                            keep: tuple[str, ...] = ("rec_offset",)) -> DataFrame:
     """One row per well-formed ``<doc>``: ``keep`` columns, ``title``, ``text``.
@@ -89,9 +88,7 @@ def parse_page_records(records: DataFrame, record_col: str = "record",
 def malformed_records(records: DataFrame, tag: str, record_col: str = "record",
                       keep: tuple[str, ...] = ("rec_offset",)) -> DataFrame:
     """Records that are not one well-formed ``<tag>`` element, unchanged."""
-    schema = ABSTRACT_SCHEMA if tag == "doc" else PAGE_SCHEMA
-    p = _parsed(records, schema, tag, record_col).where(~F.col("_ok"))
-    return p.select(*keep, record_col)
+    return flag_records(records, tag, record_col).where(~F.col("_ok")).select(*keep, record_col)
 
 
 def clean_abstracts(articles: DataFrame) -> DataFrame:
@@ -100,28 +97,25 @@ def clean_abstracts(articles: DataFrame) -> DataFrame:
             .withColumn("text", clean_text("text")))
 
 
-def read_dump_records(spark: SparkSession, path: str, tag: str) -> DataFrame:
+def read_dump_records(spark: SparkSession, path: str, tag: str,
+                      roots: tuple[str, ...] = ("feed", "mediawiki")) -> DataFrame:
     """Split raw dump files into ``(rec_offset, record)`` rows, one per ``<tag>``.
 
-    The text is split on the closing tag, so a plain or bzip2 file is read
-    by many tasks in parallel (gzip cannot be split and gives one task per
-    file). Each piece is then cut at every opening tag: the text before the
-    first one (the dump header or whitespace) is dropped, the last part is
-    the record that the closing tag ended, and any earlier part is a record
-    that was cut off before its closing tag. Cut-off records are kept as
-    rows of their own, so they are quarantined as malformed without taking
-    the next record with them. ``rec_offset`` is a unique, increasing id per
-    record (not a byte offset). Assumes the record tag has no attributes and
-    never appears nested or in CDATA.
+    The text is split on the opening tag, so a plain or bzip2 file is read by
+    many tasks in parallel (gzip cannot be split and gives one task per file).
+    What comes before the first record (an XML declaration or the dump's root
+    element, one of ``roots``) and the root's closing tag are dropped. A record
+    that was cut off, also at the end of a file, stays as it is, without a
+    closing tag, and so is malformed. ``rec_offset`` is a unique, increasing id
+    per record (not a byte offset). Assumes the record tag has no attributes
+    and never appears nested or in CDATA.
     """
-    opening, closing = f"<{tag}>", f"</{tag}>"
-    raw = spark.read.option("lineSep", closing).text(path)
-    parts = raw.select(F.posexplode(F.split(F.col("value"), opening)).alias("i", "part"),
-                       F.size(F.split(F.col("value"), opening)).alias("n"))
-    records = parts.where(F.col("i") > 0).select(
-        F.concat(F.lit(opening), F.col("part"),
-                 F.when(F.col("i") == F.col("n") - 1, F.lit(closing)).otherwise(F.lit(""))).alias("record"))
-    return records.select(F.monotonically_increasing_id().alias("rec_offset"), "record")
+    names, opening = "|".join(roots), f"<{tag}>"
+    body = F.regexp_replace("value", rf"</({names})>\s*$", "")
+    return (spark.read.option("lineSep", opening).text(path)
+            .where(~F.col("value").rlike(rf"^\s*($|<\?xml|<!|<({names})[\s>])"))
+            .select(F.monotonically_increasing_id().alias("rec_offset"),
+                    F.concat(F.lit(opening), body).alias("record")))
 
 
 def read_abstract_dump_files(spark: SparkSession, path: str) -> DataFrame:

@@ -5,9 +5,9 @@ Lines are parsed with a declared schema (no inference pass). A line is
 corrupt unless it is exactly one complete JSON object: cut-short lines,
 records glued onto an unfinished one, trailing text after the object and
 non-object values are all corrupt. Spark's JSON reader stops after the
-first value of a line, so the line is parsed as the single element of a
-JSON array (``[line]``): anything after the object then breaks the array.
-This also keeps ``count()`` after dropping corrupt lines legal, which a
+first value of a line, so the line is parsed inside a JSON array
+(``[line]``) and inside an object (``{"v": line}``): text after the object
+breaks at least one of the two. This also keeps ``count()`` after dropping corrupt lines legal, which a
 raw ``_corrupt_record`` scan does not allow.
 """
 
@@ -32,8 +32,8 @@ LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-# Strict JSON: no single quotes (Spark allows them by default).
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+# Strict JSON: no single quotes and no NaN (Spark allows both by default).
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_object(line: str | Column, fields: T.StructType) -> Column:
@@ -45,7 +45,9 @@ def parse_object(line: str | Column, fields: T.StructType) -> Column:
     """
     c = F.col(line) if isinstance(line, str) else line
     parsed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(fields), _JSON_OPTIONS)
-    return F.when(F.size(parsed) == 1, parsed.getItem(0))
+    inside = F.from_json(F.concat(F.lit('{"v": '), c, F.lit("}")),
+                         T.StructType([T.StructField("v", fields)]), _JSON_OPTIONS)
+    return F.when((F.size(parsed) == 1) & inside["v"].isNotNull(), parsed.getItem(0))
 
 
 def _split(lines: DataFrame, fields: T.StructType, line_col: str) -> DataFrame:

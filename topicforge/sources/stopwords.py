@@ -7,6 +7,7 @@ lower-cased values.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,11 @@ def collect_stopwords(lines: DataFrame, word_col: str = "word",
     return sorted(words)
 
 
+def english_stopwords() -> list[str]:
+    """Spark's own English list, for callers who have none."""
+    return sorted(StopWordsRemover.loadDefaultStopWords("english"))
+
+
 def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
     """A plain-text stop-word file as a ``word`` column, lines untrimmed."""
     return spark.read.text(path).withColumnRenamed("value", "word")

@@ -22,18 +22,3 @@ def table_glob(data_dir: str, name: str) -> str:
     """
     path = table_path(data_dir, name)
     return f"{path[:-1]}[{path[-1]}]"
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over at least ``min_partitions`` partitions.
-
-    Small inputs often arrive as a single file and so a single task; text
-    work on them would then use one core. Inputs that already have enough
-    partitions (any real corpus) are returned unchanged, so no shuffle is
-    added at scale.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -15,13 +15,13 @@ non-streaming jobs use.
 The ``(spark, data_dir)`` functions read a table as a file stream, run the
 query until all available input is processed, and return the sink's
 current content. Their checkpoint and output live under the shared work
-folder in a sub-folder derived from ``data_dir``, so running one again on
-the same data resumes from its checkpoint instead of starting over.
+folder in a sub-folder for the version of the table's files, so running one
+again on the same data resumes from its checkpoint, and on changed data it
+starts over.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +33,12 @@ from topicforge.operators.categories import category_occurrences, top_categories
 from topicforge.operators.centres import collect_centres, embed_documents, nearest_centre
 from topicforge.operators.terms import add_terms, keep_long
 from topicforge.plans.dumps import with_categories
-from topicforge.session import work_path
+from topicforge.session import input_path
 from topicforge.sources.dumps import malformed_records, parse_abstract_records, parse_page_records
 from topicforge.sources.jsonl import (CATEGORY_FIELDS, DOCUMENT_FIELDS, corrupt_lines,
                                       parse_lines)
 from topicforge.sources.stopwords import collect_stopwords
-from topicforge.sources.tables import read_table, table_glob
+from topicforge.sources.tables import read_table, table_glob, table_path
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -259,15 +259,15 @@ def assign_saved_centres_stream(lines: DataFrame, stopwords: list[str], vectors:
 # ---------------------------------------------------------------- jobs on a table folder
 
 
-def _run_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "streams", LAYOUT, name, tag)
+def _run_dir(spark: SparkSession, name: str, data_dir: str, *tables: str) -> str:
+    """Where a job keeps progress and output for this version of its tables."""
+    return input_path(spark, f"streams/{LAYOUT}/{name}", *(table_path(data_dir, t) for t in tables))
 
 
-def _source(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def _source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The table as a stream; all files that are there make one micro-batch."""
     schema = read_table(spark, data_dir, table).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(table_glob(data_dir, table)))
+    return spark.readStream.schema(schema).parquet(table_glob(data_dir, table))
 
 
 def _run(query: StreamingQuery) -> None:
@@ -277,19 +277,19 @@ def _run(query: StreamingQuery) -> None:
 
 
 def stream_load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _run_dir(spark, "load_documents", data_dir)
+    d = _run_dir(spark, "load_documents", data_dir, "abstract_lines")
     _run(load_documents_stream(_source(spark, data_dir, "abstract_lines"), d, f"{d}/checkpoint"))
     return read_batches(spark, f"{d}/documents", schema="line_id long, title string, text string").drop("batch_id")
 
 
 def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _run_dir(spark, "category_counts", data_dir)
+    d = _run_dir(spark, "category_counts", data_dir, "category_lines")
     _run(category_counts_stream(_source(spark, data_dir, "category_lines"), d, f"{d}/checkpoint"))
     return current_totals(spark, d, ["category"], "n")
 
 
 def stream_top_categories(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    d = _run_dir(spark, "top_categories", data_dir)
+    d = _run_dir(spark, f"top_{n}_categories", data_dir, "category_lines")
     _run(top_categories_stream(_source(spark, data_dir, "category_lines"), d, f"{d}/checkpoint", n))
     snaps = read_batches(spark, f"{d}/top", schema="rank int, category string, n long")
     last = snaps.agg(F.max("batch_id")).first()[0]
@@ -297,34 +297,35 @@ def stream_top_categories(spark: SparkSession, data_dir: str, n: int = 20) -> Da
 
 
 def stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _run_dir(spark, "vocabulary", data_dir)
+    d = _run_dir(spark, "vocabulary", data_dir, "abstract_lines", "stopword_lines")
     stop = collect_stopwords(read_table(spark, data_dir, "stopword_lines"))
     _run(vocabulary_stream(_source(spark, data_dir, "abstract_lines"), stop, d, f"{d}/checkpoint"))
     return current_totals(spark, d, ["term"], "term_count")
 
 
 def stream_cluster_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _run_dir(spark, "cluster_term_counts", data_dir)
+    d = _run_dir(spark, "cluster_term_counts", data_dir, "scored_articles")
     _run(cluster_term_counts_stream(_source(spark, data_dir, "scored_articles"), d, f"{d}/checkpoint"))
     return current_totals(spark, d, ["cluster", "term"], "n")
 
 
 def stream_prepare_abstract_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _run_dir(spark, "prepare_abstract_corpus", data_dir)
+    d = _run_dir(spark, "prepare_abstract_corpus", data_dir, "abstract_records")
     _run(prepare_abstract_corpus_stream(_source(spark, data_dir, "abstract_records"), d, f"{d}/checkpoint"))
     return read_batches(spark, f"{d}/corpus", "json",
                         "rec_offset long, title string, text string").drop("batch_id")
 
 
 def stream_page_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _run_dir(spark, "page_categories", data_dir)
+    d = _run_dir(spark, "page_categories", data_dir, "page_records")
     _run(page_categories_stream(_source(spark, data_dir, "page_records"), d, f"{d}/checkpoint"))
     return read_batches(spark, f"{d}/pages", "json",
                         "rec_offset long, title string, categories array<string>").drop("batch_id")
 
 
 def stream_assign_saved_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = _run_dir(spark, "assign_saved_centres", data_dir)
+    d = _run_dir(spark, "assign_saved_centres", data_dir, "abstract_lines", "stopword_lines",
+                 "kmeans_centres", "word_vectors")
     stop = collect_stopwords(read_table(spark, data_dir, "stopword_lines"))
     centres = collect_centres(read_table(spark, data_dir, "kmeans_centres"))
     vectors = read_table(spark, data_dir, "word_vectors")
