@@ -22,9 +22,9 @@ from topicforge.session import shared_dir
 
 #: Rules for topics, tried in this order; "general" if none holds.
 TOPICS = {
-    "legal": r"(?i)licen[cs]e|copyright|warrant",
-    "technical": r"(?i)https?://|password|token|[{};]\n",
-    "contact": r"[\w.+-]+@[\w-]+\.\w|\+\d[\d ()-]{7}",
+    "legal": r"[Ll]icen[cs]e|[Cc]opyright|[Ww]arrant",
+    "technical": r"https?://|password|token|[{};]\n",
+    "contact": r"@[\w-]+\.\w|\+\d[\d ()-]{7}",
 }
 ROUNDS = 10
 #: Cells that are sent to all executors instead of being joined by a shuffle.
@@ -40,9 +40,8 @@ def topic_of(text_col: str, topics: Mapping[str, str] = TOPICS) -> Column:
 
 
 def token_estimate(text_col: str) -> Column:
-    """Words and signs of a text; null counts as empty."""
-    found = F.regexp_count(text_col, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"))
-    return F.coalesce(found, F.lit(0)).cast("long")
+    """A quarter of a text's bytes, rounded up; null counts as empty."""
+    return F.ceil(F.coalesce(F.octet_length(text_col), F.lit(0)) / 4)
 
 
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | None], power: float = 0.7,
