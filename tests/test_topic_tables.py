@@ -3,13 +3,20 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.ml.feature import Word2VecModel
 
+from topicforge.operators import models
 from topicforge.plans import topics
 
 
 @pytest.fixture(scope="module")
-def long_terms(spark, sf):
-    return {r.line_id: r for r in topics.fit_preprocessing(spark, sf).collect()}
+def model_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("models"))
+
+
+@pytest.fixture(scope="module")
+def long_terms(spark, sf, model_dir):
+    return {r.line_id: r for r in topics.fit_preprocessing(spark, sf, model_dir).collect()}
 
 
 def _expected_labels(clusters, terms, n=20):
@@ -20,14 +27,15 @@ def _expected_labels(clusters, terms, n=20):
             for k, (term, found) in enumerate(sorted(own.items(), key=lambda x: (-x[1], x[0]))[:n])}
 
 
-def test_preprocessing_values(spark, sf, long_terms):
-    vectors = {r.word: r.vector for r in topics.train_word_vectors(spark, sf).collect()}
+def test_preprocessing_values(long_terms, model_dir):
+    saved = models.stage(models.load_feature_model(f"{model_dir}/features"), Word2VecModel)
+    vectors = {r.word: r.vector for r in models.word_vector_table(saved).collect()}
     assert len(vectors) > 100
     for row in list(long_terms.values())[::40]:
         assert sum(row.term_counts) == len(row.terms) and len(row.term_ids) == len(set(row.terms))
-        # The same seed and rows give the same vectors; words without one add nothing.
+        # Words without a vector add nothing to the average.
         mean = [sum(vectors[t][k] for t in row.terms if t in vectors) / len(row.terms) for k in (0, 57, 99)]
-        assert [row.embedding[k] for k in (0, 57, 99)] == pytest.approx(mean, abs=2e-2)
+        assert [row.embedding[k] for k in (0, 57, 99)] == pytest.approx(mean, abs=1e-5)
 
 
 def test_occurrence_tables(spark, sf, long_terms):

@@ -169,9 +169,9 @@ def lda_topics(docs: DataFrame, stop: list[str], k: int = 15, n: int = 10,
 
 
 def _corpus(spark: SparkSession, data_dir: str):
-    """Documents and stop words. Lines are dealt out by their id, so a model
-    doesn't depend on how the files are cut."""
-    lines = document_lines(spark, data_dir).repartition("line_id")
+    """Documents and stop words. Lines are dealt out and sorted by their id, so a
+    model doesn't depend on how the files are cut."""
+    lines = document_lines(spark, data_dir).repartition("line_id").sortWithinPartitions("line_id")
     return parse_documents(lines), stopwords(spark, data_dir)
 
 
