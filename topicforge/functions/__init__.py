@@ -1,2 +1,2 @@
 """Column expressions used inside the operators. All are built-in Spark
-expressions, so they stay inside the JVM and whole-stage code generation."""
+expressions and so stay inside the JVM."""
