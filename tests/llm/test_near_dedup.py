@@ -40,7 +40,7 @@ def _copies(n_groups, n_copies, rng):
     return docs
 
 
-@pytest.mark.parametrize("size, levels", [(1000, 6), (20, 3)])
+@pytest.mark.parametrize("size, levels", [(1000, 6), (20, 3), (8, 1)])
 def test_groups_match_all_pairs(spark, monkeypatch, size, levels):
     """Also when nodes are so small that they branch and are split in blocks."""
     monkeypatch.setattr(near_dedup, "NODE_SIZE", size)

@@ -10,8 +10,9 @@ documents branch by the value they have there, so that a pair at the threshold
 is expected to stay together in one child. Nodes with few documents are
 compared exhaustively, first by how many minwise tokens agree, then on the full
 sets. Many independent trees bring the chance of missing a link below one in a
-million. Nodes that still hold many documents after the last level are compared
-block by block, so nothing is left out.
+million. A node that still holds many documents after the last level is mostly one
+large group: its documents are compared with the first of them, and those that
+aren't linked with it are compared with all, block by block.
 
 A group of similar documents yields links that span it, never all its pairs.
 """
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicforge.llm.components import components
@@ -147,14 +148,55 @@ def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": frame["id"], "found": [shingles(x).tobytes() for x in frame["text"]]})
 
 
+def _sets_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    return texts.join(ids.distinct(), "id", "left_semi").mapInPandas(_sets, "id long, found binary")
+
+
+def _inner(percent: int):
+    """Marks the documents that are linked with their node's first one."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            inner = []
+            for one, other in zip(frame["found"], frame["first_found"]):
+                one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                inner.append(100 * common >= percent * (len(one) + len(other) - common))
+            yield frame[["node", "id", "first"]].assign(inner=inner)
+    return run
+
+
+def _split(large: DataFrame, texts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Nodes of bounded size in which every two documents of a large node meet,
+    unless both are linked with its first document; and those links."""
+    sets = _sets_of(texts, large.select("id")).checkpoint()
+    firsts = (large.groupBy("node").agg(F.min("id").alias("first"))
+              .join(sets.select(F.col("id").alias("first"), F.col("found").alias("first_found")), "first"))
+    rows = (large.select("node", "id").join(firsts, "node").join(sets, "id")
+            .mapInPandas(_inner(percent), "node long, id long, first long, inner boolean").checkpoint())
+
+    def blocks(kind: Column) -> Column:
+        return F.ceil(F.count_if(kind) * 2 / NODE_SIZE).cast("int")
+
+    sizes = rows.groupBy("node").agg(blocks(F.col("inner")).alias("inside"), blocks(~F.col("inner")).alias("outside"))
+    # Blocks of linked documents have negative numbers; they don't meet each other.
+    number = F.pmod(F.xxhash64("id"), F.when(F.col("inner"), F.col("inside")).otherwise(F.col("outside"))).cast("int")
+    others = F.sequence(F.when(F.col("inner"), 0).otherwise(-F.col("inside")), F.col("outside") - 1)
+    met = (rows.join(sizes.where("outside > 0"), "node")
+           .select("node", "id", F.when(F.col("inner"), -1 - number).otherwise(number).alias("own"),
+                   F.explode(others).alias("other")))
+    nodes = met.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "id")
+    return nodes, rows.where("inner and id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+
+
 def _nodes(rows: DataFrame) -> DataFrame:
     """Rows of nodes with at least two documents, with ``size``."""
     sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     return rows.join(sizes, "node")
 
 
-def _small_nodes(folded: DataFrame) -> DataFrame:
-    """``(node, id)`` of all nodes to compare exhaustively."""
+def _small_nodes(folded: DataFrame, texts: DataFrame, percent: int) -> tuple[DataFrame, DataFrame | None]:
+    """``(node, id)`` of all nodes to compare exhaustively, and the links found on
+    the way, if any."""
     tokens = F.col("tokens")
     roots = folded.select("id", F.posexplode(F.slice(tokens, 1, TREES)).alias("tree", "value"))
     rows = _nodes(roots.select("id", F.xxhash64("tree", "value").alias("node"))).checkpoint()
@@ -162,7 +204,7 @@ def _small_nodes(folded: DataFrame) -> DataFrame:
     for level in range(LEVELS):
         large = rows.where(F.col("size") > NODE_SIZE)
         if large.isEmpty():
-            return done
+            return done, None
         # One token, and a second one in 3 of 17 nodes: 1 / 0.85 on average.
         pick = [F.pmod(F.xxhash64("node", F.lit(level), F.lit(k)), F.lit(TOKENS)).cast("int") for k in (0, 1)]
         chosen = F.when(F.pmod(F.xxhash64("node", F.lit(-1 - level)), F.lit(17)) < 3, F.array(*pick)).otherwise(F.array(pick[0]))
@@ -171,13 +213,11 @@ def _small_nodes(folded: DataFrame) -> DataFrame:
                     .select("id", F.xxhash64("node", "token", tokens[F.col("token")]).alias("node")))
         rows = _nodes(children).checkpoint()
         done = done.unionAll(rows.where(F.col("size") <= NODE_SIZE).select("node", "id"))
-    # Every two blocks of what is still large meet in one task.
-    blocks = F.ceil(F.col("size") * 2 / NODE_SIZE).cast("int")
-    large = (rows.where(F.col("size") > NODE_SIZE)
-             .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
-    return done.unionAll(large.select(
-        F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "id"))
+    large = rows.where(F.col("size") > NODE_SIZE)
+    if large.isEmpty():
+        return done, None
+    nodes, links = _split(large, texts, percent)
+    return done.unionAll(nodes), links
 
 
 def _in_order(rows: DataFrame, key: str) -> DataFrame:
@@ -205,14 +245,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     # A pair at the threshold agrees in fewer tokens about once in a million.
     share = percent / 100
     least = int(TOKENS * share - 5 * (TOKENS * share * (1 - share)) ** 0.5)
-    nodes = _small_nodes(folded).join(folded.select("id", "tokens"), "id")
+    nodes, early = _small_nodes(folded, texts, percent)
+    nodes = nodes.join(folded.select("id", "tokens"), "id")
     clusters = (_in_order(nodes, "node").mapInPandas(_candidates(least), "cluster long, id long")
                 .distinct().checkpoint())
-    wanted = clusters.select("id").distinct()
-    sets = texts.join(wanted, "id", "left_semi").mapInPandas(_sets, "id long, found binary")
-    links = (_in_order(clusters.join(sets, "id"), "cluster")
+    links = (_in_order(clusters.join(_sets_of(texts, clusters.select("id")), "id"), "cluster")
              .mapInPandas(_links(percent), "a long, b long"))
-    groups = components(links)
+    groups = components(links if early is None else links.unionAll(early))
 
     owners = (folded.select("key", "id").join(groups, "id", "left")
               .select("key", F.coalesce("component", "id").alias("owner")))
