@@ -207,7 +207,8 @@ def _small_nodes(folded: DataFrame, texts: DataFrame, percent: int) -> tuple[Dat
             return done, None
         # One token, and a second one in 3 of 17 nodes: 1 / 0.85 on average.
         pick = [F.pmod(F.xxhash64("node", F.lit(level), F.lit(k)), F.lit(TOKENS)).cast("int") for k in (0, 1)]
-        chosen = F.when(F.pmod(F.xxhash64("node", F.lit(-1 - level)), F.lit(17)) < 3, F.array(*pick)).otherwise(F.array(pick[0]))
+        two = F.pmod(F.xxhash64("node", F.lit(-1 - level)), F.lit(17)) < 3
+        chosen = F.when(two, F.array(*pick)).otherwise(F.array(pick[0]))
         children = (large.join(folded.select("id", "tokens"), "id")
                     .select("id", "node", "tokens", F.explode(F.array_distinct(chosen)).alias("token"))
                     .select("id", F.xxhash64("node", "token", tokens[F.col("token")]).alias("node")))
