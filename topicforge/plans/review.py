@@ -104,8 +104,8 @@ def topic_label_stability(spark: SparkSession, data_dir: str, k: int = 15, n: in
     saved = lab.label_lists(lab.top_terms(counts, n), out_col="saved_words")
     refit = lab.label_lists(topics._run(topics.occurrence_topics, spark, data_dir, k=k, n=n).labels).collect()
     # One label for each cluster, so all of them fit into the expression.
-    others = F.array(*(F.struct(F.lit(-row["cluster"]).alias("minus_id"), F.array(*map(F.lit, row["topic_words"])).alias("words"))
-                       for row in refit))
+    others = F.array(*(F.struct(F.lit(-row["cluster"]).alias("minus_id"),
+                                F.array(*map(F.lit, row["topic_words"])).alias("words")) for row in refit))
     best = F.array_max(F.transform(others, lambda other: F.struct(
         (F.size(F.array_intersect("saved_words", other["words"]))
          / F.size(F.array_union("saved_words", other["words"]))).alias("overlap"),
