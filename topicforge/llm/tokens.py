@@ -34,7 +34,7 @@ _UNSURE = f"[ ](?:$|[{_BLANK}])"
 #: normalisation splits letters).
 _SIGNS = ".,;:!?%&$#*"
 #: Characters of text worked on at once; longer texts are cut.
-SLICE = 1 << 24
+SLICE = 1 << 22
 #: Bytes of new pieces per call of the tokenizer.
 BATCH_BYTES = 1 << 20
 #: Characters of pieces a worker remembers before it begins to forget those
