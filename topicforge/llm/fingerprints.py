@@ -1,7 +1,8 @@
 """Fingerprints of texts that stay alike when a text is edited.
 
 Context-triggered piecewise hashing: a hash that rolls over seven bytes cuts a
-text wherever it hits a pattern, so an edit moves only the cuts next to it.
+text wherever it hits a pattern, so an edit moves only the cuts next to it. Where
+a text repeats itself without the pattern, the hash's largest value cuts instead.
 Each chunk gives one character. The fingerprint is ``size:fine:coarse``: the
 block size, the characters of chunks cut at that size, and those cut at twice
 the size. Fingerprints of equal or neighbouring block sizes are compared by the
@@ -25,6 +26,8 @@ _WINDOW = 7
 #: Characters a string has at most; the last stands for all the rest.
 LONGEST = 64
 _SMALLEST_BLOCK = 1
+#: Block sizes that a chunk spans at most.
+_LONGEST_CHUNK = 4
 
 
 def _signature(data: bytes, cuts: np.ndarray) -> str:
@@ -32,6 +35,19 @@ def _signature(data: bytes, cuts: np.ndarray) -> str:
     return "".join(_LETTERS[zlib.crc32(data[a:b]) & 63] for a, b in zip([0, *ends], ends) if a < b)
 
 
+def _bounded(rolled: np.ndarray, cuts: np.ndarray, longest: int) -> np.ndarray:
+    """``cuts`` and as many more as keep every chunk within ``longest`` bytes. They
+    follow the last of the largest values in reach, so they too move with the text."""
+    ends = np.append(cuts, len(rolled))
+    starts, more = np.append(0, cuts), []
+    for k in np.flatnonzero(ends - starts > longest):
+        start = int(starts[k])
+        while ends[k] - start > longest:
+            start += longest - int(rolled[start + longest // 2:start + longest][::-1].argmax())
+            more.append(start)
+    return np.sort(np.append(cuts, more)).astype(np.int64) if more else cuts
+
+
 def fingerprint(text: str | None) -> str:
     """The fingerprint of a whole text; null counts as empty."""
     data = (text or "").encode()
@@ -44,6 +60,8 @@ def fingerprint(text: str | None) -> str:
     rolled = (rolled ^ (rolled >> np.uint32(15))) * np.uint32(0x85EBCA6B) >> np.uint32(4)
     cuts = np.flatnonzero(rolled % np.uint32(size) == size - 1) + 1
     coarse = cuts[rolled[cuts - 1] % np.uint32(2 * size) == 2 * size - 1]
+    cuts = _bounded(rolled, cuts, _LONGEST_CHUNK * size)
+    coarse = _bounded(rolled, coarse, _LONGEST_CHUNK * 2 * size)
     return f"{size}:{_signature(data, cuts)}:{_signature(data, coarse)}"
 
 
