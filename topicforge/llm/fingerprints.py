@@ -16,10 +16,12 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 _WINDOW = 7
@@ -101,6 +103,19 @@ def edited(text: str, following: str) -> str:
     return text[:len(text) - n] + following[:n]
 
 
+def _range_ends(ids: DataFrame, parts: int) -> list[int]:
+    """The largest id of each of about ``parts`` ranges that hold about as many
+    rows, in order. Quantiles are rounded to doubles, so they only tell the ranges."""
+    ids = ids.where("id is not null")
+    found = np.unique(ids.approxQuantile("id", [k / parts for k in range(1, parts)], 0.1 / parts))
+
+    def range_of(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(found, values.to_numpy().astype(np.float64)))
+
+    ends = ids.groupBy(pandas_udf(range_of, "long")("id").alias("range")).agg(F.max("id").alias("end"))
+    return sorted(row["end"] for row in ends.collect())
+
+
 def _packed(cuts: np.ndarray, largest: int | None):
     """Sends each document, compressed, to the part its id lies in. One that a
     part begins with, in descending order, also goes to the part before it, as
@@ -165,9 +180,8 @@ def edit_trial(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    largest = rows.agg(F.max("id")).first()[0]
-    found = rows.select("id").approxQuantile("id", [k / parts for k in range(1, parts)], 0.1 / parts)
-    cuts = np.array(sorted({int(x) for x in found if x < largest}), np.int64)
+    *cuts, largest = _range_ends(rows.select("id"), parts) or [None]
+    cuts = np.array(cuts, np.int64)
     return (rows.mapInArrow(_packed(cuts, largest), "part int, extra boolean, id long, data binary")
             .repartitionById(len(cuts) + 1, F.col("part"))
             .sortWithinPartitions("extra", F.desc_nulls_last("id"), "data")
