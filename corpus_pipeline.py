@@ -25,21 +25,34 @@ from topicforge.session import work_path
 from topicforge.sources.tables import read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id, null included, is among ``ids``."""
-    wanted = ids.select(F.col("doc_id").alias("wanted")).distinct()
-    return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted"]), "left_semi")
+#: Column that tells rows apart within a stage.
+KEY = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a 64-bit hash of the whole row. Ids may be missing or repeat;
+    this key is only shared by rows that are equal, and a retried task finds it again."""
+    # Nulls leave a hash as it is, so where they stand is hashed too.
+    return docs.withColumn(KEY, F.xxhash64(*docs.columns, *(F.col(name).isNull() for name in docs.columns)))
+
+
+def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is among those of ``wanted``, without the key."""
+    return rows.join(wanted.select(KEY).distinct(), KEY, "left_semi").drop(KEY)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier passes."""
-    scores = quality.score_quality(docs, read_table(spark, data_dir, "labels").where(~jobs.held_out()))
-    return _only(docs, scores.where(F.col("score") >= jobs.GOOD))
+    """Documents that the quality classifier passes, each row judged by its own text."""
+    rows = _keyed(docs)
+    labels = read_table(spark, data_dir, "labels").where(~jobs.held_out()).select("doc_id", "quality")
+    labels = labels.join(rows.select("doc_id", KEY).distinct(), "doc_id")
+    return _only(rows, quality.score_quality(rows, labels, id_col=KEY).where(F.col("score") >= jobs.GOOD))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return _only(docs, near_dedup.near_duplicates(docs, percent=80).where("kept"))
+    """One document of each group of near-duplicates, and one of each repeated row."""
+    rows = _keyed(docs)
+    return _only(rows.dropDuplicates([KEY]), near_dedup.near_duplicates(rows, percent=80, id_col=KEY).where("kept"))
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

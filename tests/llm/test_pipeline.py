@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -19,3 +21,21 @@ def test_odd_documents(spark, sf, odd_docs, no_docs):
     for docs in (odd, odd.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, docs, sf).count() >= 0
+
+
+def test_repeated_rows_and_missing_ids(spark, sf):
+    """Rows that the input holds several times, and rows without an id, are judged
+    one by one."""
+    docs = spark.read.parquet(f"{sf}/documents.parquet").limit(300).checkpoint()
+    once = corpus_pipeline.keep_one_of_each(spark, docs, sf).count()
+    repeated = docs.unionAll(docs).unionAll(docs.where("doc_id % 2 = 0"))
+    assert corpus_pipeline.keep_one_of_each(spark, repeated, sf).count() == once
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert corpus_pipeline.keep_one_of_each(spark, unnamed.unionAll(unnamed), sf).count() == once
+
+    good = corpus_pipeline.keep_good(spark, docs, sf).select("text").distinct()
+    bad = docs.join(good, "text", "left_anti").select(docs.columns)
+    assert bad.count() > 0
+    both = docs.unionAll(bad.withColumn("doc_id", F.lit(None).cast("long"))).unionAll(
+        docs.join(good, "text", "left_semi").limit(1).select(docs.columns).withColumn("doc_id", F.lit(None).cast("long")))
+    assert corpus_pipeline.keep_good(spark, both, sf).where("doc_id is null").count() == 1
