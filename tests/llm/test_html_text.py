@@ -9,7 +9,11 @@ PAGES = [
     ("<ul><li>a<li>b<ol start=3><li>c<li>d</ol></ul>after", "- a\n- b\n  3. c\n  4. d\n\nafter"),
     ("<table><tr><th>Name<th>N<tr><td>Anna<td>12<tr><td>B<br>C<td>3</table>", "Name  N\nAnna  12\nB     3\nC"),
     ("a<p hidden>x</p><i style='display: none'>y</i><script>if (a<b) {}</script><style>p{}</style>b", "ab"),
-    ("<pre>  x\n    y</pre>", "  x\n    y"), ("</div></p>x</b>", "x"), ("a < b", "a < b"), ("", ""), (None, "")]
+    ("<pre>  x\n    y</pre>", "  x\n    y"), ("</div></p>x</b>", "x"), ("a < b", "a < b"), ("", ""), (None, ""),
+    ("<head><title>T</title><h1>Hi</h1><p>there", "Hi\n\nthere"),
+    ("<html><head>\n<meta charset=utf-8><style>p{}</style>\nplain <b>text</b>", "plain text"),
+    ("<head><title>T</title><script>x</script></head><body>a", "a"),
+    ("<p>a<svg/>b</p><p>c<math/>d</p>", "ab\n\ncd"), ("<p>a<svg><path/><text>x</text></svg>b", "ab")]
 
 
 @pytest.mark.parametrize("html, text", PAGES)

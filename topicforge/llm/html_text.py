@@ -32,6 +32,8 @@ ENDS = {
     **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "caption"}, {"table"})),
     "body": ({"head"}, {"html"}),
 }
+#: What may stand in a head. Any other start tag ends it, as text does.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements deeper than this become siblings, as in browsers.
 DEEPEST = 120
 #: Columns are filled up to this width at most; longer cells stick out.
@@ -64,6 +66,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self._end({"p"}, {"td", "th", "li", "table", "button"})
         if tag in ENDS:
@@ -75,14 +79,22 @@ class TreeBuilder(HTMLParser):
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
+        self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # elsewhere the slash means nothing
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         self._end({tag}, {"table"} if tag != "table" else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self._end_head()
         self.open[-1].children.append(data)
 
+    def _end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def _end(self, tags: set[str], barriers: set[str]) -> None:
         """Close the innermost open element of ``tags`` this side of a barrier,
         with all that is in it."""
