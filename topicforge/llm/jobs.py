@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicforge.llm import (fingerprints, html_text, mixing, near_dedup, packing, quality,
+from topicforge.llm import (exact_dedup, fingerprints, html_text, mixing, near_dedup, packing, quality,
                             secret_scan, tokens, topk, toxicity)
 from topicforge.sources.tables import read_table
 
@@ -66,6 +66,13 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
 
 
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are equal but for white space: which one of each group
+    stays, and how many there are."""
+    found = exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document, and how alike it stays to an edited
     copy and to an unrelated document."""
