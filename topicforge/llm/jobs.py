@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicforge.llm import (exact_dedup, fingerprints, html_text, mixing, near_dedup, packing, quality,
-                            secret_scan, tokens, topk, toxicity)
+from topicforge.llm import (exact_dedup, fingerprints, html_text, mixing, near_dedup, packing, prefix_trie,
+                            quality, secret_scan, tokens, topk, toxicity)
 from topicforge.sources.tables import read_table
 
 
@@ -129,6 +129,17 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("mix_probability").alias("probability"), F.col("mix_chosen").alias("chosen"))
 
 
+def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The trie of conversations that begin alike, with the text that holding
+    shared turns once would save, and a digest of the conversations that end at
+    each node to compare runs by."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    return (nodes.join(prefix_trie.end_digests(ends), ["conv_id", "depth"], "left")
+            .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+                    F.col("saved_bytes").alias("saved_tokens"),
+                    F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256")))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every web page."""
     return html_text.extract(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
