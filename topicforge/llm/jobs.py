@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicforge.llm import (exact_dedup, fingerprints, html_text, mixing, near_dedup, packing, prefix_trie,
-                            quality, secret_scan, tokens, topk, toxicity)
+from topicforge.llm import (alignment, exact_dedup, fingerprints, html_text, mixing, near_dedup, packing,
+                            prefix_trie, quality, secret_scan, tokens, topk, toxicity)
 from topicforge.sources.tables import read_table
 
 
@@ -140,6 +140,15 @@ def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
                     F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256")))
 
 
+def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer lie over each
+    document, with a digest of the groups to compare runs by."""
+    found = alignment.align_tokens(read_table(spark, data_dir, "documents"),
+                                   tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every web page."""
     return html_text.extract(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))

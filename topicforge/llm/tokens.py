@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import array
 import functools
-import os
 import re
 from collections.abc import Iterator
 
@@ -24,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicforge.llm import byte_pairs
+
 #: Characters that are white space, or may be to some library.
 _BLANK = "".join(map(chr, [*range(1, 33), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x2070), 0x3000, 0xFEFF]))
 #: A space that can be cut off: a visible character follows.
@@ -42,14 +43,6 @@ BATCH_BYTES = 1 << 20
 MEMORY_CHARS = 5_000_000
 
 
-@functools.lru_cache(maxsize=4)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per Spark task
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
-
 def parts(text: str, size: int = SLICE) -> Iterator[str]:
     """``text`` in consecutive parts of about ``size`` characters, each
     beginning where a new token begins."""
@@ -96,7 +89,7 @@ class PieceEncoder:
     """What ``kind`` makes of whole texts, remembered piece by piece."""
 
     def __init__(self, path: str, kind: type[Counts] | type[Ids]):
-        self.tokenizer, self.kind = _tokenizer(path), kind
+        self.encode, self.kind = byte_pairs.piece_encoder(path), kind
         self.known: dict[str, object] = {}
         self.older: dict[str, object] = {}
         self.chars = 0
@@ -172,9 +165,8 @@ class PieceEncoder:
         self._encode_batch(batch)
 
     def _encode_batch(self, batch: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        for piece, got in zip(batch, encoded):
-            self._remember(piece, self.kind.keep(got.ids))
+        for piece, ids in zip(batch, self.encode(batch)):
+            self._remember(piece, self.kind.keep(ids))
 
     def _remember(self, piece: str, value: object) -> None:
         self.known[piece] = value
