@@ -20,6 +20,7 @@ from __future__ import annotations
 import functools
 import itertools
 import operator
+import pickle
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -28,12 +29,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicforge.llm.byte_pairs import byte_letters, library_tokenizer, piece_encoder
-from topicforge.llm.tokens import _BLANK
+from topicforge.llm.tokens import _BLANK, _SIGNS
 from topicforge.session import work_path
 
 #: A space that begins a new token for both sides: one thing before it is not a
@@ -44,7 +46,7 @@ _UNSURE = f"^[{_BLANK}]|[ ](?:$|[{_BLANK}])"
 #: Characters of text in a block; a longer text is a block of its own.
 BLOCK = 1 << 22
 #: Pieces a worker remembers before it starts over.
-MEMORY = 300_000
+MEMORY = 200_000
 
 _HALF = 1 << 32
 
@@ -83,23 +85,44 @@ class Aligner:
         self.side_b = Side({i: bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                             for i, piece in enumerate(map(self.b.id_to_piece, range(len(self.b))))})
         self.known: dict[str, tuple | None] = {}
+        self.tails: dict[str, tuple | None] = {}
+        # Whether B, like A, always begins a new token at a sign after a letter.
+        mixed = re.compile(f"[^\\W\\d_][{re.escape(_SIGNS)}]")
+        self.cuts_signs = not any(mixed.search(self.b.id_to_piece(i)) for i in range(len(self.b)))
 
     def __call__(self, pieces: list[str]) -> list[tuple | None]:
         """``(groups, n_a, n_b, n_groups, links)`` of each piece, or None where the
         tokens' bytes aren't those of the piece."""
         if len(self.known) > MEMORY:
             self.known = {}
-        if new := [piece for piece in pieces if piece not in self.known]:
-            self._align(new)
+        whole, ended = set(), []
+        for piece in pieces:
+            if piece in self.known:
+                continue
+            word = piece.rstrip(_SIGNS) if self.cuts_signs else piece
+            if word != piece and word[-1:].isalpha() and word[-1] <= "\xff":
+                ended.append((piece, word, piece[len(word):]))
+                whole.add(word)
+            else:
+                whole.add(piece)
+        new = list(whole.difference(self.known))
+        self._align(self.known, new, list(map(" ".__add__, new)), self.b.encode(new, num_threads=1))
+        signs = list({x[2] for x in ended}.difference(self.tails))
+        # B puts a space in front, so signs follow a letter here, which is cut off.
+        self._align(self.tails, signs, signs, [ids[1:] for ids in self.b.encode(list(map("a".__add__, signs)))])
+        for piece, word, tail in ended:
+            one, other = self.known[word], self.tails[tail]
+            self.known[piece] = one and other and (
+                f"{one[0]};{other[0]}", one[1] + other[1], one[2] + other[2], one[3] + other[3], one[4] + other[4])
         return list(map(self.known.__getitem__, pieces))
 
-    def _align(self, pieces: list[str]) -> None:
-        texts = list(map(" ".__add__, pieces))
-        a, b = self.encode_a(texts), self.b.encode(pieces, num_threads=1)
+    def _align(self, known: dict, pieces: list[str], texts: list[str], b: list[list[int]]) -> None:
+        """Add to ``known`` what becomes of ``texts``, under the names ``pieces``."""
+        a = self.encode_a(texts)
         if not all(side.writes("".join(texts), itertools.chain.from_iterable(ids))
                    for side, ids in ((self.side_a, a), (self.side_b, b))):
             same = [self.side_a.writes(text, i) and self.side_b.writes(text, j) for text, i, j in zip(texts, a, b)]
-            self.known |= dict.fromkeys(itertools.compress(pieces, map(operator.not_, same)))
+            known |= dict.fromkeys(itertools.compress(pieces, map(operator.not_, same)))
             pieces, a, b = (list(itertools.compress(x, same)) for x in (pieces, a, b))
         if pieces:
             rows_a, rows_b = self.side_a.laid(a), self.side_b.laid(b)
@@ -107,7 +130,7 @@ class Aligner:
             texts, n_groups = _groups(rows_a, rows_b, len(pieces))
             ends = (8 * n_links.cumsum()).tolist()
             links = [pairs[i:j] for i, j in zip([0, *ends], ends)]
-            self.known.update(zip(pieces, zip(texts, map(len, a), map(len, b), n_groups.tolist(), links)))
+            known.update(zip(pieces, zip(texts, map(len, a), map(len, b), n_groups.tolist(), links)))
 
 
 def _links(a: pd.DataFrame, b: pd.DataFrame, n: int) -> tuple[bytes, np.ndarray]:
@@ -192,17 +215,20 @@ def _block(align: Aligner, number: int, ids: list, texts: list[str]) -> dict:
     times = np.repeat(np.bincount(places, minlength=len(found)), n_links)
     counts = np.bincount(which, times, minlength=len(pairs)).astype(np.int64)
     sizes = np.array([x[1:4] for x in found], np.int32).reshape(-1, 3)
-    return {"block": number, "ids": ids, "ends": ends.tobytes(), "places": places.astype(np.int32).tobytes(),
-            "groups": [x[0] for x in found], "sizes": sizes.tobytes(), "links": which.astype(np.int32).tobytes(),
-            "n_links": n_links.tobytes(), "pairs": pairs, "counts": counts}
+    parts = [ends, places.astype(np.int32), sizes, which.astype(np.int32), n_links, "\n".join(x[0] for x in found)]
+    return {"block": number, "ids": ids, "data": _packed(parts), "pairs": pairs, "counts": counts}
 
 
-def _resolved(block: dict) -> dict:
+def _packed(parts: list[np.ndarray | str]) -> bytes:
+    return zstandard.ZstdCompressor().compress(
+        pickle.dumps([x.encode() if isinstance(x, str) else x for x in parts], protocol=5))
+
+
+def _resolved(data: bytes, scores: np.ndarray) -> dict:
     """The columns of a block's documents, once ``scores`` tells for each of its
     pairs twice its count in the corpus, and 1 more if that is B's highest."""
-    places, ends = np.frombuffer(block["places"], np.int32), np.frombuffer(block["ends"], np.int64)
-    scores = np.array(block["scores"] or [0], np.int64)
-    links, cuts = np.frombuffer(block["links"], np.int32), _ends(np.frombuffer(block["n_links"], np.int64))
+    ends, places, sizes, links, n_links, groups = pickle.loads(zstandard.ZstdDecompressor().decompress(data))
+    cuts, groups = _ends(n_links), groups.decode().split("\n")
 
     def by_piece(values: np.ndarray) -> np.ndarray:
         return np.diff(_ends(values[links])[cuts])
@@ -210,9 +236,8 @@ def _resolved(block: dict) -> dict:
     def by_doc(values: np.ndarray) -> np.ndarray:
         return np.diff(_ends(values[places])[ends])
 
-    sizes = np.frombuffer(block["sizes"], np.int32).reshape(-1, 3)
     columns = [*sizes.T, np.diff(cuts), by_piece(scores % 2), by_piece(scores // 2)]
-    groups, spots, bounds = block["groups"], places.tolist(), ends.tolist()
+    spots, bounds = places.tolist(), ends.tolist()
     return dict(zip(("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"), map(by_doc, columns))) | {
         "groups": [";".join(map(groups.__getitem__, spots[i:j])) for i, j in zip(bounds, bounds[1:])]}
 
@@ -231,8 +256,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_i
     Other columns are not carried, so none can clash.
     """
     spark, kind = docs.sparkSession, dict(docs.dtypes)[id_col]
-    schema = (f"block long, ids array<{kind}>, ends binary, places binary, groups array<string>, sizes binary, "
-              "links binary, n_links binary, pairs array<long>, counts array<long>")
+    schema = f"block long, ids array<{kind}>, data binary, pairs array<long>, counts array<long>"
 
     def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align, number = _aligner(path_a, path_b), TaskContext.get().partitionId() << 33
@@ -244,8 +268,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_i
 
         for batch in batches:
             if types is None:
-                types = {"ids": pa.list_(batch.schema.field(0).type), "groups": pa.list_(pa.string()),
-                         "pairs": pa.list_(pa.int64()), "counts": pa.list_(pa.int64())}
+                types = {"ids": pa.list_(batch.schema.field(0).type), "pairs": pa.list_(pa.int64()), "counts": pa.list_(pa.int64())}
             for id_, text in zip(*(column.to_pylist() for column in batch.columns)):
                 ids.append(id_)
                 texts.append(text)
@@ -258,10 +281,9 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_i
 
     def documents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                ids = row.pop("ids").values
-                columns = _resolved({name: value.as_py() for name, value in row.items()})
+            for block_ids, data, scores in zip(*(batch.column(name) for name in ("ids", "data", "scores"))):
+                ids, scores = block_ids.values, np.array(scores.as_py() or [0], np.int64)
+                columns = _resolved(data.as_py(), scores)
                 for start in range(0, len(ids), 1000):
                     some = [pa.array(values[start:start + 1000]) for values in columns.values()]
                     yield pa.RecordBatch.from_arrays([ids[start:start + 1000], *some], names=[id_col, *columns])
