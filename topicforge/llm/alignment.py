@@ -44,9 +44,9 @@ _CUT = re.compile(f"(?<=[^ ])[ ](?=[^{_BLANK}])")
 #: A text with a space, or a start, at which that must be looked up.
 _UNSURE = f"^[{_BLANK}]|[ ](?:$|[{_BLANK}])"
 #: Characters of text in a block; a longer text is a block of its own.
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 #: Pieces a worker remembers before it starts over.
-MEMORY = 200_000
+MEMORY = 150_000
 
 _HALF = 1 << 32
 

@@ -113,7 +113,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> tup
         F.when(F.col("depth") > 0, F.struct(F.col("parent_conv_id").alias("conv_id"),
                                             (F.col("depth") - 1).alias("depth"))).alias("parent"),
         (F.col("n_children") == 0).cast("long").alias("n_leaves"), F.col("saved").alias("saved_bytes")),
-        ["n_leaves", "saved_bytes"])
+        ["n_leaves", "saved_bytes"], depth="depth")
     nodes = nodes.drop("saved").join(sums.select("node.*", "n_leaves", "saved_bytes"), ["conv_id", "depth"])
 
     at = keys.select(*NODE, F.col("conv_id").alias("node"))

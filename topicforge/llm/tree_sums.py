@@ -3,8 +3,9 @@
 Each round first rakes: nodes without children have their sum, hand it to their
 parent and leave. Then it compresses: of the nodes with a single child, about a
 quarter leave at once, none next to another, and their child moves up in their
-place and carries what they held. The rounds grow with the logarithm of the number
-of nodes, however deep the tree is. At last the nodes that were skipped come back,
+place and carries what they held. If depths are known, every second node of a chain
+leaves. The rounds grow with the logarithm of the number of nodes, however deep the
+tree is. At last the nodes that were skipped come back,
 the latest first: their sum is what they held plus their former child's sum.
 """
 
@@ -18,17 +19,20 @@ from pyspark.sql import functions as F
 from topicforge.session import shared_dir
 
 
-def subtree_sums(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
+def subtree_sums(nodes: DataFrame, values: Sequence[str], depth: str | None = None) -> DataFrame:
     """``(node, *values)``: the values, which must not be null, summed over each
     node and all below it.
 
     ``nodes`` holds ``(node, parent, *values)``, each node once; the parent of a
     root is null. Several trees may stand side by side, and a table without rows
-    gives none back. Nodes that form a loop are an error. Other columns are not carried.
+    gives none back. Nodes that form a loop are an error. ``depth`` names the field of
+    the node structures that holds their depth, if any. Other columns are not carried.
     """
     shared_dir(nodes.sparkSession)
 
     def coin(node: str, turn: int) -> Column:
+        if depth:
+            return F.shiftright(F.col(f"{node}.{depth}"), turn % 32).bitwiseAND(F.lit(1)) == 1
         return F.pmod(F.xxhash64(node, F.lit(turn)), F.lit(2)) == 1
 
     def each(make) -> list[Column]:
