@@ -15,7 +15,7 @@ def replaced(data_root, scratch):
     """A folder whose tables can be exchanged for larger ones."""
     def use(size: str) -> str:
         for name in ("abstract_records", "category_lines"):
-            shutil.copy(f"{data_root}/{size}/{name}.parquet", f"{scratch}/{name}.parquet")
+            shutil.copyfile(f"{data_root}/{size}/{name}.parquet", f"{scratch}/{name}.parquet")
         return scratch
     return use
 

@@ -1,10 +1,13 @@
 """Plans and limits that matter on large inputs."""
 
+import pytest
+from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import functions as F
 
 from topicforge.operators import labels, models
 from topicforge.operators.terms import vocabulary
 from topicforge.plans import saved_vectors, topics
+from topicforge.plans.corpus import load_documents
 
 
 def _plan(frame) -> str:
@@ -41,5 +44,12 @@ def test_every_term_is_counted_in_a_large_vocabulary(spark):
     assert sizes.where("n != kept").count() == 0
 
 
-def test_word_vectors_use_every_core(spark):
-    assert topics.default_w2v_partitions(spark) == spark.sparkContext.defaultParallelism
+def test_word_vectors_do_not_depend_on_how_documents_are_dealt(spark, sf):
+    docs = load_documents(spark, sf).select("line_id", "title", "text")
+    tables = []
+    for parts in (1, 5):
+        model, _ = topics.fit_features(docs.repartition(parts), [], counts=False, vectors=True)
+        table = models.word_vector_table(models.stage(model, Word2VecModel)).collect()
+        tables.append({r.word: r.vector for r in table})
+    assert tables[0].keys() == tables[1].keys()
+    assert all(tables[1][word] == pytest.approx(vector, abs=1e-6) for word, vector in tables[0].items())

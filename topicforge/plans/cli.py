@@ -14,6 +14,8 @@ Modes:
   terms), ``members`` and ``perplexity``.
 * ``categories`` - category profile; writes ``profile`` and ``summary``.
 * ``prepare``    - raw dumps to the two JSON Lines corpora under ``OUT``.
+* ``catalogue``  - both raw dumps to articles with topic words and categories;
+  writes both corpora, ``articles`` and ``category-counts``.
 * ``stream``     - one streaming job (``--job``) over a folder of arriving
   Parquet files (``--source``), keeping its progress in ``--checkpoint``:
   ``documents``, ``categories``, ``top-categories``, ``vocabulary``,
@@ -23,7 +25,7 @@ Modes:
   (stop words, saved vectors and centres) come from ``--data-dir``.
 
 ``--data-dir`` holds the input tables as ``<name>.parquet``. Files can be given
-instead: ``prepare`` reads raw dumps (``--abstracts``, ``--pages``), the topic
+instead: ``prepare`` and ``catalogue`` read raw dumps (``--abstracts``, ``--pages``), the topic
 modes read JSON Lines (``--documents``) such as ``OUT/abstracts``, and
 ``categories`` reads them from ``--pages``. Stop words come from the text file
 ``--stopwords``, else from the tables, else from Spark's English list. With
@@ -40,6 +42,7 @@ from pyspark.sql import SparkSession
 
 from topicforge.operators.centres import collect_centres
 from topicforge.plans import categories, dumps, topics
+from topicforge.plans.catalogue import catalogue
 from topicforge.plans.corpus import load_documents, stopwords
 from topicforge.sources.dumps import read_dump_records
 from topicforge.sources.jsonl import read_categorized_pages, read_documents
@@ -111,11 +114,18 @@ def run(spark: SparkSession, mode: str, data_dir: str | None, out: str, train: b
                 records = read_dump_records(spark, path, tag) if path else read_table(spark, data_dir, table)
                 prepare(records, f"{out}/{name}")
         return
-    docs = read_documents(spark, documents) if documents else load_documents(spark, data_dir)
     if stop_file:
         stop = collect_stopwords(read_stopwords(spark, stop_file))
     else:
         stop = stopwords(spark, data_dir) if data_dir else english_stopwords()
+    if mode == "catalogue":
+        found = catalogue(*(read_dump_records(spark, path, tag) if path else read_table(spark, data_dir, table)
+                            for path, tag, table in ((abstracts, "doc", "abstract_records"),
+                                                     (pages, "page", "page_records"))), stop, out)
+        _write(found.articles, f"{out}/articles")
+        _write(found.categories, f"{out}/category-counts")
+        return
+    docs = read_documents(spark, documents) if documents else load_documents(spark, data_dir)
     kw = {"train": train, "model_dir": model_dir}
     if k:
         kw["k"] = k
@@ -137,7 +147,7 @@ def run(spark: SparkSession, mode: str, data_dir: str | None, out: str, train: b
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="topicforge", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
-    p.add_argument("mode", choices=["occurrence", "centroid", "lda", "categories", "prepare", "stream"])
+    p.add_argument("mode", choices=["occurrence", "centroid", "lda", "categories", "prepare", "catalogue", "stream"])
     p.add_argument("--data-dir")
     p.add_argument("--abstracts")
     p.add_argument("--pages")
@@ -153,7 +163,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--once", action="store_true")
     p.add_argument("--every", default="1 minute")
     a = p.parse_args(argv)
-    given = {"prepare": a.abstracts or a.pages, "categories": a.pages, "stream": None}.get(a.mode, a.documents)
+    given = {"prepare": a.abstracts or a.pages, "categories": a.pages, "stream": None,
+             "catalogue": a.abstracts and a.pages}.get(a.mode, a.documents)
     if not (a.data_dir or given):
         p.error(f"{a.mode} needs --data-dir or files to read")
     spark = SparkSession.builder.appName(f"topicforge-{a.mode}").getOrCreate()

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from topicforge.functions.markup import lead_text
 from topicforge.functions.text import category_links, clean_categories, clean_text
 from topicforge.operators.categories import category_counts
 from topicforge.operators.terms import add_terms, vocabulary
@@ -92,12 +93,13 @@ def _prepare(records: DataFrame, tag: str, articles: Callable[[DataFrame], DataF
     return articles(flagged), n_bad, written
 
 
-def prepare_abstracts(records: DataFrame, out_path: str | None = None) -> tuple[DataFrame, int, bool]:
+def prepare_abstracts(records: DataFrame, out_path: str | None = None,
+                      fields: tuple[str, ...] = ("title", "text")) -> tuple[DataFrame, int, bool]:
     """Raw abstract records to cleaned ``(rec_offset, title, text)``, optionally
     written as JSON Lines; with the number of malformed records skipped and
     whether the output was written."""
     return _prepare(records, "doc", lambda x: clean_abstracts(abstracts_from_flagged(x)),
-                    ["title", "text"], out_path)
+                    list(fields), out_path)
 
 
 def prepare_abstract_corpus(spark: SparkSession, data_dir: str,
@@ -109,11 +111,28 @@ def prepare_abstract_corpus(spark: SparkSession, data_dir: str,
     return articles
 
 
-def prepare_pages(records: DataFrame, out_path: str | None = None) -> tuple[DataFrame, int, bool]:
+def prepare_pages(records: DataFrame, out_path: str | None = None,
+                  fields: tuple[str, ...] = ("title", "categories")) -> tuple[DataFrame, int, bool]:
     """Raw page records to ``(rec_offset, title, categories)`` of categorised
     pages, with the same extras as ``prepare_abstracts``."""
     return _prepare(records, "page", lambda x: with_categories(pages_from_flagged(x)).where(F.size("categories") > 0),
-                    ["title", "categories"], out_path)
+                    list(fields), out_path)
+
+
+def lead_abstracts(flagged: DataFrame) -> DataFrame:
+    """``(rec_offset, title, text)`` of the articles among flagged page records, with
+    their cleaned lead section as text; redirects and other namespaces are left out."""
+    articles = pages_from_flagged(flagged).where("ns = 0 and not is_redirect")
+    text = F.trim(F.regexp_replace(clean_text(lead_text("text")), r"(?U)\s+", " "))
+    return articles.select("rec_offset", clean_text("title").alias("title"), text.alias("text"))
+
+
+def abstracts_from_page_dump(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The documents file made from the page dump alone, for wikis without an
+    abstract dump; written as JSON Lines like that of ``prepare_abstract_corpus``."""
+    out = out_path or input_path(spark, "corpus/leads", table_path(data_dir, "page_records"))
+    articles, _, _ = _prepare(page_records(spark, data_dir), "page", lead_abstracts, ["title", "text"], out)
+    return articles
 
 
 def prepare_category_corpus(spark: SparkSession, data_dir: str,

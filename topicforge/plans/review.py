@@ -95,14 +95,15 @@ def choose_cluster_count(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(rows, "k int, centers array<array<double>>, cost double, silhouette double")
 
 
-def topic_label_stability(spark: SparkSession, data_dir: str, k: int = 15, n: int = 20) -> DataFrame:
+def label_stability(spark: SparkSession, data_dir: str, k: int = 15, n: int = 20) -> tuple[DataFrame, float]:
     """``(cluster, saved_words, refit_cluster, refit_words, overlap)``: each saved
     cluster's commonest terms, and the most similar label of a model fitted anew on
-    the current documents. Little overlap says that it is time to retrain. The saved
-    model isn't touched; the mean overlap is logged."""
+    the current documents; and the mean overlap. Little overlap says that it is time
+    to retrain. The new model has a folder of its own: saved ones aren't touched."""
     counts = lab.cluster_term_counts(scored_articles(spark, data_dir)).where("term is not null")
     saved = lab.label_lists(lab.top_terms(counts, n), out_col="saved_words")
-    refit = lab.label_lists(topics._run(topics.occurrence_topics, spark, data_dir, k=k, n=n).labels).collect()
+    refit = lab.label_lists(topics._run(
+        topics.occurrence_topics, spark, data_dir, "label_stability", k=k, n=n).labels).collect()
     # One label for each cluster, so all of them fit into the expression.
     others = F.array(*(F.struct(F.lit(-row["cluster"]).alias("minus_id"),
                                 F.array(*map(F.lit, row["topic_words"])).alias("words")) for row in refit))
@@ -114,5 +115,11 @@ def topic_label_stability(spark: SparkSession, data_dir: str, k: int = 15, n: in
     out = saved.withColumn("best", best).select(
         "cluster", "saved_words", (-F.col("best.minus_id")).alias("refit_cluster"),
         F.col("best.words").alias("refit_words"), F.col("best.overlap").alias("overlap")).checkpoint()
-    log.info("mean overlap of saved and refitted labels: %s", out.agg(F.avg("overlap")).first()[0])
+    return out, out.agg(F.avg("overlap")).first()[0]
+
+
+def topic_label_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of ``label_stability``; its mean overlap is logged."""
+    out, mean = label_stability(spark, data_dir)
+    log.warning("mean overlap of saved and refitted labels: %s", mean)
     return out

@@ -48,10 +48,9 @@ class TopicRun:
     extras: dict = field(default_factory=dict)
 
 
-def default_w2v_partitions(spark: SparkSession) -> int:
-    """Word2Vec partitions: MLlib's serial default (1) leaves a cluster idle;
-    one for each core trains much faster at a small cost in accuracy."""
-    return max(1, spark.sparkContext.defaultParallelism)
+#: Parts in which word vectors are trained side by side and then merged. A fixed
+#: number, as another one gives other vectors; more parts train faster, a little less well.
+WORD_VECTOR_PARTS = 8
 
 
 def fit_features(docs: DataFrame, stop: list[str], counts: bool, vectors: bool,
@@ -74,8 +73,11 @@ def fit_features(docs: DataFrame, stop: list[str], counts: bool, vectors: bool,
     if counts:
         stages.append(mdl.count_model(vocabulary(terms, size=vocabulary_size)))
     if vectors:
-        parts = w2v_partitions or default_w2v_partitions(spark)
-        stages.append(mdl.fit_word_vectors(terms, num_partitions=parts, seed=seed))
+        parts = w2v_partitions or WORD_VECTOR_PARTS
+        # Dealt out by what they hold, so vectors don't depend on how files are cut.
+        dealt = with_terms.select("terms", F.xxhash64(*with_terms.columns).alias("hash"))
+        dealt = dealt.repartition(parts, "hash").sortWithinPartitions("hash", "terms").select("terms")
+        stages.append(mdl.fit_word_vectors(dealt, num_partitions=parts, seed=seed))
     featurised = mdl.feature_model(stages[1:]).transform(with_terms) if len(stages) > 1 else with_terms
     return mdl.feature_model(stages), featurised
 
@@ -169,10 +171,8 @@ def lda_topics(docs: DataFrame, stop: list[str], k: int = 15, n: int = 10,
 
 
 def _corpus(spark: SparkSession, data_dir: str):
-    """Documents and stop words. Lines are dealt out and sorted by their id, so a
-    model doesn't depend on how the files are cut."""
-    lines = document_lines(spark, data_dir).repartition("line_id").sortWithinPartitions("line_id")
-    return parse_documents(lines), stopwords(spark, data_dir)
+    """Documents and stop words."""
+    return parse_documents(document_lines(spark, data_dir)), stopwords(spark, data_dir)
 
 
 def _models_of(spark: SparkSession, data_dir: str, name: str, table: str = "abstract_lines") -> str:
@@ -180,9 +180,10 @@ def _models_of(spark: SparkSession, data_dir: str, name: str, table: str = "abst
     return input_path(spark, f"models/{name}", table_path(data_dir, table))
 
 
-def _run(job, spark: SparkSession, data_dir: str, **options) -> TopicRun:
+def _run(job, spark: SparkSession, data_dir: str, name: str | None = None, **options) -> TopicRun:
+    """``job`` on the corpus; its models are saved under ``name``, by default its own."""
     docs, stop = _corpus(spark, data_dir)
-    return job(docs, stop, model_dir=_models_of(spark, data_dir, job.__name__), **options)
+    return job(docs, stop, model_dir=_models_of(spark, data_dir, name or job.__name__), **options)
 
 
 def topics_by_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:

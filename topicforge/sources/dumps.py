@@ -31,7 +31,8 @@ _XML_OPTIONS = {
 }
 
 ABSTRACT_FIELDS = "title: string, abstract: string"
-PAGE_FIELDS = "title: string, ns: int, redirect: string, revision: struct<text: string>"
+PAGE_FIELDS = ("id: string, title: string, ns: int, redirect: struct<_title: string, _VALUE: string>, "
+               "revision: struct<text: string>")
 
 
 def _whole_element(record: Column, tag: str) -> Column:
@@ -85,6 +86,17 @@ def parse_page_records(records: DataFrame, record_col: str = "record",
     return pages_from_flagged(flag_records(records, "page", record_col), keep)
 
 
+def parse_linked_pages(records: DataFrame) -> DataFrame:
+    """``(rec_offset, page_id, title, ns, text, is_redirect, redirect_to)`` of every
+    well-formed ``<page>``. ``redirect_to`` is the title that a redirect names, ``''``
+    if it names none, and null for other pages."""
+    redirect = F.col("_x.redirect")
+    return flag_records(records, "page").where("_ok").select(
+        "rec_offset", F.col("_x.id").alias("page_id"), F.col("_x.title").alias("title"), F.col("_x.ns").alias("ns"),
+        F.coalesce("_x.revision.text", F.lit("")).alias("text"), redirect.isNotNull().alias("is_redirect"),
+        F.when(redirect.isNotNull(), F.coalesce(redirect["_title"], F.lit(""))).alias("redirect_to"))
+
+
 def malformed_records(records: DataFrame, tag: str, record_col: str = "record",
                       keep: tuple[str, ...] = ("rec_offset",)) -> DataFrame:
     """Records that are not one well-formed ``<tag>`` element, unchanged."""
