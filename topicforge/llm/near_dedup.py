@@ -9,8 +9,8 @@ trees: at each node one or two of 64 minwise tokens are chosen and the node's
 documents branch by the value they have there, so that a pair at the threshold
 is expected to stay together in one child. Nodes with few documents are
 compared exhaustively, first by how many minwise tokens agree, then on the full
-sets. Many independent trees bring the chance of missing a link below one in a
-million. A node that still holds many documents after the last level is mostly one
+sets. A link whose nodes are all small is missed less than once in a million times;
+one in nodes that branch a little more often. A node that still holds many documents after the last level is mostly one
 large group: its documents are compared with the first of them, and those that
 aren't linked with it are compared with all, block by block.
 
@@ -34,8 +34,10 @@ WORDS = 5
 TOKENS = 64
 #: Branches at the root, one tree each.
 TREES = 12
-#: Documents in a node that one task compares with each other.
-NODE_SIZE = 1000
+#: Documents in a node that one task compares with each other. Comparing this many
+#: by their minwise tokens takes about a tenth of a second, much less than sending
+#: each of them down further levels of every tree.
+NODE_SIZE = 2000
 LEVELS = 6
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
@@ -201,13 +203,15 @@ def _small_nodes(folded: DataFrame, texts: DataFrame, percent: int) -> tuple[Dat
     roots = folded.select("id", F.posexplode(F.slice(tokens, 1, TREES)).alias("tree", "value"))
     rows = _nodes(roots.select("id", F.xxhash64("tree", "value").alias("node"))).checkpoint()
     done = rows.where(F.col("size") <= NODE_SIZE).select("node", "id")
+    second = round(1000 * (100 / percent - 1))
     for level in range(LEVELS):
         large = rows.where(F.col("size") > NODE_SIZE)
         if large.isEmpty():
             return done, None
-        # One token, and a second one in 3 of 17 nodes: 1 / 0.85 on average.
+        # One token, and sometimes a second one: on average as many as it takes for a
+        # pair at the threshold to agree in one.
         pick = [F.pmod(F.xxhash64("node", F.lit(level), F.lit(k)), F.lit(TOKENS)).cast("int") for k in (0, 1)]
-        two = F.pmod(F.xxhash64("node", F.lit(-1 - level)), F.lit(17)) < 3
+        two = F.pmod(F.xxhash64("node", F.lit(-1 - level)), F.lit(1000)) < second
         chosen = F.when(two, F.array(*pick)).otherwise(F.array(pick[0]))
         children = (large.join(folded.select("id", "tokens"), "id")
                     .select("id", "node", "tokens", F.explode(F.array_distinct(chosen)).alias("token"))
