@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from tests import brute
-from topicforge.plans import review, saved_vectors
+from topicforge.operators import models
+from topicforge.plans import review, saved_vectors, topics
 
 
 def _articles(spark, tables):
@@ -72,7 +73,13 @@ def test_choose_cluster_count(spark, sf):
 
 
 def test_topic_label_stability(spark, sf):
-    rows = review.topic_label_stability(spark, sf).collect()
+    topics.topics_by_occurrence(spark, sf)
+    path = topics._models_of(spark, sf, "occurrence_topics")
+    before = models.load_kmeans(f"{path}/kmeans").clusterCenters()
+    table, mean = review.label_stability(spark, sf)
+    assert np.array_equal(before, models.load_kmeans(f"{path}/kmeans").clusterCenters())
+    rows = table.collect()
+    assert mean == pytest.approx(np.mean([r.overlap for r in rows]))
     saved = defaultdict(Counter)
     for row in _articles(spark, sf):
         saved[row.cluster].update(row.terms)

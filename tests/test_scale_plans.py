@@ -1,7 +1,5 @@
 """Plans and limits that matter on large inputs."""
 
-import pytest
-from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import functions as F
 
 from topicforge.operators import labels, models
@@ -44,12 +42,15 @@ def test_every_term_is_counted_in_a_large_vocabulary(spark):
     assert sizes.where("n != kept").count() == 0
 
 
-def test_word_vectors_do_not_depend_on_how_documents_are_dealt(spark, sf):
-    docs = load_documents(spark, sf).select("line_id", "title", "text")
-    tables = []
-    for parts in (1, 5):
-        model, _ = topics.fit_features(docs.repartition(parts), [], counts=False, vectors=True)
-        table = models.word_vector_table(models.stage(model, Word2VecModel)).collect()
-        tables.append({r.word: r.vector for r in table})
-    assert tables[0].keys() == tables[1].keys()
-    assert all(tables[1][word] == pytest.approx(vector, abs=1e-6) for word, vector in tables[0].items())
+def test_no_raw_text_is_shuffled_for_training(spark, sf):
+    docs, stop = topics._corpus(spark, sf)
+    assert "Exchange" not in _plan(models.terms_transformer(stop).transform(docs))
+
+
+def test_word_vectors_are_trained_in_a_fixed_number_of_parts(spark, sf, monkeypatch):
+    """Not one for each core, which would give other vectors on another cluster."""
+    asked = []
+    monkeypatch.setattr(models, "fit_word_vectors", lambda docs, num_partitions, seed: asked.append(
+        (num_partitions, docs.rdd.getNumPartitions())) or models.count_model(vocabulary(docs)))
+    topics.fit_features(load_documents(spark, sf), [], counts=False, vectors=True)
+    assert asked == [(topics.WORD_VECTOR_PARTS, topics.WORD_VECTOR_PARTS)]

@@ -48,8 +48,10 @@ class TopicRun:
     extras: dict = field(default_factory=dict)
 
 
-#: Parts in which word vectors are trained side by side and then merged. A fixed
-#: number, as another one gives other vectors; more parts train faster, a little less well.
+#: Parts in which word vectors are trained side by side and then merged. The number is
+#: fixed, so that it doesn't follow the size of the cluster; more parts train faster, a
+#: little less well. Two runs still differ slightly, as the trainer merges parts in the
+#: order in which they arrive.
 WORD_VECTOR_PARTS = 8
 
 
@@ -74,7 +76,7 @@ def fit_features(docs: DataFrame, stop: list[str], counts: bool, vectors: bool,
         stages.append(mdl.count_model(vocabulary(terms, size=vocabulary_size)))
     if vectors:
         parts = w2v_partitions or WORD_VECTOR_PARTS
-        # Dealt out by what they hold, so vectors don't depend on how files are cut.
+        # Dealt out by what they hold, however the files are cut.
         dealt = with_terms.select("terms", F.xxhash64(*with_terms.columns).alias("hash"))
         dealt = dealt.repartition(parts, "hash").sortWithinPartitions("hash", "terms").select("terms")
         stages.append(mdl.fit_word_vectors(dealt, num_partitions=parts, seed=seed))
