@@ -54,8 +54,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens: where each piece
     lies, with a checksum of its token ids."""
-    pieces = packing.pack(read_table(spark, data_dir, "documents"),
-                          tokenizer_file("word_bpe_49k.json"))
+    # Short texts fill a sequence too: there may be as many segments as tokens.
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"),
+                          packing.Limits(segments=packing.Limits.tokens))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 
