@@ -46,3 +46,20 @@ def test_odd_labels_and_terms(spark):
     assert got[1].label == "birds" and got[2].label == "ships" and got[3].probability >= 0.5
     with pytest.raises(ValueError, match="no labelled"):
         classify.train_classifier(spark.createDataFrame([], "id long, label string, terms array<string>"), "id", "label")
+
+
+def test_articles_without_a_category_get_one(spark, tables):
+    found, fitted = classify.missing_categories(spark, tables)
+    got = {(r.rec_offset, r.title): (r.category, r.probability) for r in found.collect()}
+    stop, want = brute.stopwords(tables), set()
+    for r in brute.rows(tables, "page_records"):
+        page = brute.xml_root(r["record"], "page")
+        if page is None or page.findtext("ns") != "0" or page.find("redirect") is not None:
+            continue
+        text = page.findtext("revision/text") or ""
+        if not brute.category_names(text) and len(brute.terms_of(text, stop)) > 20:
+            want.add((r["rec_offset"], page.findtext("title")))
+    assert got.keys() == want
+    assert all(c in fitted.labels and 1 / len(fitted.labels) <= p <= 1 + 1e-9 for c, p in got.values())
+    again, _ = classify.missing_categories(spark, tables, train=False)
+    assert {(r.rec_offset, r.title): (r.category, r.probability) for r in again.collect()} == got

@@ -1,4 +1,4 @@
-"""Sorting new documents into the topics of articles that are sorted already."""
+"""Sorting documents into the topics or categories of articles that are sorted already."""
 
 from __future__ import annotations
 
@@ -11,12 +11,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicforge.functions.text import CATEGORY_LINK_PATTERN, category_links
 from topicforge.functions.vectors import argmax_lowest
 from topicforge.operators import models as mdl
-from topicforge.operators.terms import keep_long, vocabulary
+from topicforge.operators.terms import add_terms, keep_long, vocabulary
 from topicforge.plans.articles import scored_articles
-from topicforge.plans.corpus import corpus_terms
+from topicforge.plans.corpus import corpus_terms, stopwords
+from topicforge.plans.dumps import page_records
+from topicforge.plans.page_graph import broad_category_labels
 from topicforge.session import input_path, shared_dir
+from topicforge.sources.dumps import parse_linked_pages
 from topicforge.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -65,13 +69,24 @@ def train_classifier(articles: DataFrame, key: str, label: str, path: str | None
     bayes = NaiveBayes(labelCol="place", predictionCol="prediction").fit(
         counts.transform(known.withColumn("place", place)))
     model = mdl.feature_model([counts, bayes])
-    if path:
-        mdl.save(model, path)
     fitted = Classifier(model, labels, rows)
     judged = fitted.classify(rows.where("held"), "guess")
     right = F.avg((F.col("guess") == F.col("label")).cast("double"))
     accuracy = judged.rollup("label").agg(F.count(F.lit(1)).alias("n"), right.alias("accuracy")).where("n > 0")
-    return Classifier(model, labels, accuracy.checkpoint())
+    fitted = Classifier(model, labels, accuracy.checkpoint())
+    if path:
+        mdl.save(model, f"{path}/model")
+        kinds = dict(rows.dtypes)["label"]
+        articles.sparkSession.createDataFrame([(labels,)], f"labels array<{kinds}>").write.mode("overwrite").parquet(
+            f"{path}/labels")
+        fitted.accuracy.write.mode("overwrite").parquet(f"{path}/accuracy")
+    return fitted
+
+
+def load_classifier(spark: SparkSession, path: str) -> Classifier:
+    """The classifier that ``train_classifier`` saved to ``path``."""
+    labels = spark.read.parquet(f"{path}/labels").first()["labels"]
+    return Classifier(mdl.load_feature_model(f"{path}/model"), labels, spark.read.parquet(f"{path}/accuracy"))
 
 
 def cluster_classifier(spark: SparkSession, data_dir: str) -> Classifier:
@@ -90,3 +105,33 @@ def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         log.warning("accuracy on %d articles held back: %.3f", row["n"], row["accuracy"])
     docs = keep_long(corpus_terms(spark, data_dir)).select("line_id", "terms")
     return fitted.classify(docs, "cluster").select("line_id", "cluster", "probability")
+
+
+def missing_categories(spark: SparkSession, data_dir: str, train: bool = True,
+                       model_dir: str | None = None) -> tuple[DataFrame, Classifier]:
+    """``(rec_offset, title, category, probability)`` for the long articles of the page
+    dump that have no category, and the classifier, which learned the broad categories
+    of the others from their terms. It is saved to ``model_dir``, by default a folder for
+    this version of the dump, or with ``train=False`` loaded from there."""
+    shared_dir(spark)
+    path = model_dir or input_path(spark, "models/categories", table_path(data_dir, "page_records"))
+    pages = parse_linked_pages(page_records(spark, data_dir)).where("ns = 0 and not is_redirect")
+    pages = pages.select("rec_offset", "title", (F.size(category_links("text")) == 0).alias("unsorted"),
+                         F.regexp_replace("text", CATEGORY_LINK_PATTERN, "").alias("text"))
+    articles = add_terms(pages, stopwords(spark, data_dir)).drop("text").checkpoint()
+    if train:
+        labels = broad_category_labels(spark, data_dir).select("rec_offset", "title", "label")
+        fitted = train_classifier(articles.join(labels, ["rec_offset", "title"]), "rec_offset", "label", path)
+    else:
+        fitted = load_classifier(spark, path)
+    found = fitted.classify(keep_long(articles.where("unsorted")), "category")
+    return found.select("rec_offset", "title", "category", "probability"), fitted
+
+
+def suggest_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A broad category for every long article that editors have given none. The
+    accuracy on articles held back is logged, over all and for each category."""
+    found, fitted = missing_categories(spark, data_dir)
+    for row in fitted.accuracy.orderBy("label").collect():
+        log.warning("accuracy on %d articles held back, %s: %.3f", row["n"], row["label"] or "all", row["accuracy"])
+    return found
