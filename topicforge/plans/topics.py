@@ -55,6 +55,15 @@ class TopicRun:
 WORD_VECTOR_PARTS = 8
 
 
+def fit_vectors(docs: DataFrame, parts: int | None = None, seed: int = 1) -> Word2VecModel:
+    """Word vectors over the ``terms`` of ``docs``, dealt out to the parts by what they
+    hold, however the files are cut."""
+    parts = parts or WORD_VECTOR_PARTS
+    dealt = docs.select("terms", F.xxhash64(*docs.columns).alias("hash"))
+    dealt = dealt.repartition(parts, "hash").sortWithinPartitions("hash", "terms").select("terms")
+    return mdl.fit_word_vectors(dealt, num_partitions=parts, seed=seed)
+
+
 def fit_features(docs: DataFrame, stop: list[str], counts: bool, vectors: bool,
                  w2v_partitions: int | None = None, seed: int = 1,
                  vocabulary_size: int | None = None) -> tuple[PipelineModel, DataFrame]:
@@ -75,11 +84,7 @@ def fit_features(docs: DataFrame, stop: list[str], counts: bool, vectors: bool,
     if counts:
         stages.append(mdl.count_model(vocabulary(terms, size=vocabulary_size)))
     if vectors:
-        parts = w2v_partitions or WORD_VECTOR_PARTS
-        # Dealt out by what they hold, however the files are cut.
-        dealt = with_terms.select("terms", F.xxhash64(*with_terms.columns).alias("hash"))
-        dealt = dealt.repartition(parts, "hash").sortWithinPartitions("hash", "terms").select("terms")
-        stages.append(mdl.fit_word_vectors(dealt, num_partitions=parts, seed=seed))
+        stages.append(fit_vectors(with_terms, w2v_partitions, seed))
     featurised = mdl.feature_model(stages[1:]).transform(with_terms) if len(stages) > 1 else with_terms
     return mdl.feature_model(stages), featurised
 
