@@ -25,34 +25,34 @@ from topicforge.session import work_path
 from topicforge.sources.tables import read_table
 
 
-#: Column that tells rows apart within a stage.
-KEY = "row_key"
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a 64-bit hash of the whole row. Ids may be missing or repeat;
-    this key is only shared by rows that are equal, and a retried task finds it again."""
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a 64-bit hash of the whole row, and the name of that column, which
+    no other has. Ids may be missing or repeat; this key is only shared by rows that are
+    equal, and a retried task finds it again."""
+    key = "row_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
     # Nulls leave a hash as it is, so where they stand is hashed too.
-    return docs.withColumn(KEY, F.xxhash64(*docs.columns, *(F.col(name).isNull() for name in docs.columns)))
+    return docs.withColumn(key, F.xxhash64(*docs.columns, *(F.col(name).isNull() for name in docs.columns))), key
 
 
-def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def _only(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key is among those of ``wanted``, without the key."""
-    return rows.join(wanted.select(KEY).distinct(), KEY, "left_semi").drop(KEY)
+    return rows.join(wanted.select(key).distinct(), key, "left_semi").drop(key)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier passes, each row judged by its own text."""
-    rows = _keyed(docs)
+    rows, key = _keyed(docs)
     labels = read_table(spark, data_dir, "labels").where(~jobs.held_out()).select("doc_id", "quality")
-    labels = labels.join(rows.select("doc_id", KEY).distinct(), "doc_id")
-    return _only(rows, quality.score_quality(rows, labels, id_col=KEY).where(F.col("score") >= jobs.GOOD))
+    labels = labels.join(rows.select("doc_id", key).distinct(), "doc_id")
+    return _only(rows, quality.score_quality(rows, labels, id_col=key).where(F.col("score") >= jobs.GOOD), key)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, and one of each repeated row."""
-    rows = _keyed(docs)
-    return _only(rows.dropDuplicates([KEY]), near_dedup.near_duplicates(rows, percent=80, id_col=KEY).where("kept"))
+    rows, key = _keyed(docs)
+    return _only(rows.dropDuplicates([key]), near_dedup.near_duplicates(rows, percent=80, id_col=key).where("kept"), key)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,9 +62,11 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def balance(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A sample in which small sources, languages and topics weigh more."""
-    topics = docs.withColumn("topic", mixing.topic_of("text"))
-    return mixing.sampling(topics, jobs.MIX).where("mix_chosen").select(docs.columns)
+    """A sample in which small sources, languages and topics weigh more. A column
+    ``topic`` names the topics; without one, they follow from the text."""
+    topic = F.col("topic") if "topic" in docs.columns else mixing.topic_of("text")
+    rows = docs.select(F.struct("*").alias("row"), "source", "lang", topic.alias("topic"))
+    return mixing.sampling(rows, jobs.MIX, id_col="row.doc_id", text_col="row.text").where("mix_chosen").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -39,3 +39,13 @@ def test_repeated_rows_and_missing_ids(spark, sf):
     both = docs.unionAll(bad.withColumn("doc_id", F.lit(None).cast("long"))).unionAll(
         docs.join(good, "text", "left_semi").limit(1).select(docs.columns).withColumn("doc_id", F.lit(None).cast("long")))
     assert corpus_pipeline.keep_good(spark, both, sf).where("doc_id is null").count() == 1
+
+
+def test_clashing_column_names(spark, sf):
+    """Columns named like those that the stages add come through unchanged."""
+    docs = spark.read.parquet(f"{sf}/documents.parquet").limit(400).selectExpr(
+        "*", "doc_id + 1 as row_key", "concat('t', doc_id % 3) as topic", "doc_id + 2 as mix_tokens").checkpoint()
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, sf).checkpoint()
+        assert after.columns == docs.columns and after.count() > 0
+        assert after.where("row_key <> doc_id + 1 or topic <> concat('t', doc_id % 3) or mix_tokens <> doc_id + 2").count() == 0

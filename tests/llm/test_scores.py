@@ -45,3 +45,13 @@ def test_odd_documents(spark, odd_docs, no_docs, score):
         rows = score(odd_docs, given).collect()
         assert len(rows) == odd_docs.count() and all(0 <= r.score <= 1 for r in rows)
     assert score(no_docs, labels).count() == 0
+
+
+def test_few_toxic_labels(spark):
+    """Labels that would all go to the calibration, or all to the trees."""
+    ids = spark.range(200).selectExpr("id", "pmod(xxhash64('calibration', id), 4) = 0 as apart").collect()
+    for apart in (True, False):
+        own = [r.id for r in ids if r.apart == apart][:4]
+        docs = spark.createDataFrame([(i, "some text") for i in own], "doc_id long, text string")
+        labels = spark.createDataFrame([(i, k % 2) for k, i in enumerate(own)], "doc_id long, toxic int")
+        assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(docs, labels).collect())

@@ -13,6 +13,8 @@ where they are read. Everything is a DataFrame expression.
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,13 +22,16 @@ from pyspark.sql import functions as F
 
 from topicforge.session import shared_dir
 
+log = logging.getLogger(__name__)
+
 #: Rules for topics, tried in this order; "general" if none holds.
 TOPICS = {
-    "legal": r"[Ll]icen[cs]e|[Cc]opyright|[Ww]arrant",
-    "technical": r"https?://|password|token|[{};]\n",
-    "contact": r"@[\w-]+\.\w|\+\d[\d ()-]{7}",
+    "legal": r"(?i)licen[cs]e|copyright|warrant",
+    "technical": r"(?i)https?://|password|token|[{};]\n",
+    "contact": r"[\w.+-]@[\w-]+\.\w|\+\d[\d ()-]{7}",
 }
-ROUNDS = 10
+#: Raking gives up once 15 passes leave more than this part of what was off.
+STUCK = 0.99
 #: Cells that are sent to all executors instead of being joined by a shuffle.
 BROADCAST_CELLS = 100_000
 
@@ -39,9 +44,10 @@ def topic_of(text_col: str, topics: Mapping[str, str] = TOPICS) -> Column:
     return found
 
 
-def token_estimate(text_col: str) -> Column:
-    """A quarter of a text's bytes, rounded up; null counts as empty."""
-    return F.ceil(F.coalesce(F.octet_length(text_col), F.lit(0)) / 4)
+def count_tokens(text_col: str) -> Column:
+    """Words and signs of a text; null counts as empty."""
+    found = F.regexp_count(text_col, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"))
+    return F.coalesce(found, F.lit(0)).cast("long")
 
 
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | None], power: float = 0.7,
@@ -50,8 +56,9 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | None], po
 
     ``targets`` names the columns and the share of each value; None tempers the
     shares the cells have, so that small values get more. Values without a
-    target, and cells without tokens, get weight 0. If the targets contradict
-    each other, the last column's are met.
+    target, and cells without tokens, get weight 0. Shares end within ``tolerance``
+    of their targets. If they can't all be met, the last column's are, and the
+    largest gap is logged.
     """
     shared_dir(cells.sparkSession)
 
@@ -70,13 +77,16 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | None], po
         rows = (rows.withColumn(name, target).withColumn("alike", F.col(name) / alike)
                 .withColumn(name, F.try_divide(name, total("alike"))).drop("alike"))
     first = next(iter(targets))
-    for _ in range(ROUNDS):
+    gap = math.inf
+    while gap >= tolerance:
         for column in [*targets] * 5:
             fitted = F.try_divide(F.col("weight") * F.col(f"to_{column}"), total("weight", column))
             rows = rows.withColumn("weight", F.coalesce(fitted, F.lit(0.0)))
         rows = rows.checkpoint()
         off = rows.groupBy(first).agg(F.abs(F.sum("weight") - F.max(f"to_{first}")).alias("off"))
-        if (off.agg(F.max("off")).first()[0] or 0.0) < tolerance:
+        before, gap = gap, off.agg(F.max("off")).first()[0] or 0.0
+        if gap >= tolerance and gap > STUCK * before:
+            log.warning("targets contradict each other: shares of %s stay up to %.4f off", first, gap)
             break
     return rows.withColumn("weight", F.coalesce(F.try_divide("weight", total("weight")), F.lit(0.0))
                            ).select(*cells.columns, "weight")
@@ -101,15 +111,18 @@ def probabilities(raked: DataFrame, keep: float) -> DataFrame:
 
 
 def sampling(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | None], keep: float = 0.8,
-             id_col: str = "doc_id", text_col: str = "text", seed: int = 17) -> DataFrame:
+             id_col: str = "doc_id", text_col: str = "text", tokens_col: str | None = None,
+             seed: int = 17) -> DataFrame:
     """``docs`` with ``mix_tokens``, ``mix_probability`` and ``mix_chosen``.
-    Columns whose names begin with ``mix_`` are replaced.
+    Columns whose names begin with ``mix_`` are replaced. Tokens are words and signs,
+    unless ``tokens_col`` names a column of counts; a null count is 0.
 
     Nulls are values of their own. The choice follows from a document's id and
     text, so repeated rows share it, and so does a retried task.
     """
-    docs = docs.drop(*(name for name in docs.columns if name.startswith("mix_")))
-    docs = docs.withColumn("mix_tokens", token_estimate(text_col))
+    docs = docs.drop(*(name for name in docs.columns if name.startswith("mix_") and name != tokens_col))
+    docs = docs.withColumn("mix_tokens", F.coalesce(tokens_col, F.lit(0)).cast("long") if tokens_col
+                           else count_tokens(text_col))
     cells = docs.groupBy(*targets).agg(F.sum("mix_tokens").alias("tokens"))
     rates = probabilities(rake(cells, targets), keep).checkpoint()
     keys = {name: f"mix_{name}" for name in targets}

@@ -127,9 +127,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
         return docs.select(id_col, F.lit(share).alias("score"))
     lexicon = learn_lexicon(labelled)
     rows = describe(labelled, lexicon).checkpoint()
-    # The trees learn from three quarters, the calibration from the rest.
+    # The trees learn from three quarters, the calibration from the rest; where one
+    # of them would get nothing, it gets all.
     apart = F.pmod(F.xxhash64(F.lit("calibration"), "id"), F.lit(4)) == 0
-    trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=3, seed=1).fit(rows.where(~apart))
+    known = rows.where(~apart)
+    trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=3, seed=1).fit(rows if known.isEmpty() else known)
 
     def raw(frame: DataFrame) -> DataFrame:
         return trees.transform(frame).withColumn("raw", vector_to_array("probability")[1])
