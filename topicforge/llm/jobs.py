@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from topicforge.llm import (alignment, exact_dedup, fingerprints, html_text, mixing, near_dedup, packing,
                             prefix_trie, quality, secret_scan, tokens, topk, toxicity)
+from topicforge.session import shared_dir
 from topicforge.sources.tables import read_table
 
 
@@ -124,9 +125,13 @@ MIX = {"source": None, "lang": None, "topic": None}
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sample of four fifths of the corpus in which small sources, languages
     and topics weigh more: every document's chance and whether it is chosen."""
-    docs = read_table(spark, data_dir, "documents").withColumn("topic", mixing.topic_of("text"))
-    return mixing.sampling(docs, MIX).select(
-        "doc_id", "source", "lang", "topic", F.col("mix_tokens").alias("n_tokens"),
+    shared_dir(spark)
+    # Texts are looked through once; the rest needs only a hash of them.
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", "lang", mixing.topic_of("text").alias("topic"),
+        mixing.count_tokens("text").alias("n_tokens"), F.xxhash64("text").alias("text")).checkpoint()
+    return mixing.sampling(docs, MIX, tokens_col="n_tokens").select(
+        "doc_id", "source", "lang", "topic", "n_tokens",
         F.col("mix_probability").alias("probability"), F.col("mix_chosen").alias("chosen"))
 
 

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,11 +25,12 @@ from topicforge.session import shared_dir
 
 log = logging.getLogger(__name__)
 
-#: Rules for topics, tried in this order; "general" if none holds.
+#: What shows a topic, tried in this order: parts of the text in any case, of which one
+#: must occur, and a pattern that must then hold too, if any. "general" if nothing fits.
 TOPICS = {
-    "legal": r"(?i)licen[cs]e|copyright|warrant",
-    "technical": r"(?i)https?://|password|token|[{};]\n",
-    "contact": r"[\w.+-]@[\w-]+\.\w|\+\d[\d ()-]{7}",
+    "legal": (("license", "licence", "copyright", "warrant"), None),
+    "technical": (("http://", "https://", "password", "token", "{\n", "}\n", ";\n"), None),
+    "contact": (("@", "+"), r"[\w.+-]@[\w-]+\.\w|\+\d[\d ()-]{7}"),
 }
 #: Raking gives up once 15 passes leave more than this part of what was off.
 STUCK = 0.99
@@ -36,18 +38,24 @@ STUCK = 0.99
 BROADCAST_CELLS = 100_000
 
 
-def topic_of(text_col: str, topics: Mapping[str, str] = TOPICS) -> Column:
-    """The first topic whose pattern occurs in the text."""
-    found = F.lit("general")
-    for name, pattern in reversed(topics.items()):
-        found = F.when(F.col(text_col).rlike(pattern), name).otherwise(found)
-    return found
+def topic_of(text_col: str, topics: Mapping[str, tuple[Sequence[str], str | None]] = TOPICS) -> Column:
+    """The first topic that the text shows."""
+    def first(text: Column) -> Column:
+        found = F.lit("general")
+        for name, (parts, pattern) in reversed(topics.items()):
+            shown = reduce(Column.__or__, [text.contains(part) for part in parts])
+            found = F.when(shown & text.rlike(pattern) if pattern else shown, name).otherwise(found)
+        return found
+
+    # A lambda's argument is lower-cased once, however often it is looked at.
+    return F.transform(F.array(F.lower(text_col)), first)[0]
 
 
 def count_tokens(text_col: str) -> Column:
     """Words and signs of a text; null counts as empty."""
-    found = F.regexp_count(text_col, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"))
-    return F.coalesce(found, F.lit(0)).cast("long")
+    # One character is left of each word, and no white space.
+    left = F.regexp_replace(text_col, r"([\p{L}\p{N}])[\p{L}\p{N}]*+\s*+|\s++", "$1")
+    return F.coalesce(F.length(left), F.lit(0)).cast("long")
 
 
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | None], power: float = 0.7,
