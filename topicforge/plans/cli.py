@@ -58,6 +58,7 @@ STREAM_SOURCES = {
     "abstract-corpus": "abstract_records",
     "page-categories": "page_records",
     "saved-centres": "abstract_lines",
+    "update-centres": "abstract_lines",
     "cluster-terms": "scored_articles",
 }
 
@@ -88,6 +89,12 @@ def start_stream(spark: SparkSession, job: str, source: str, out: str, checkpoin
         return streams.assign_saved_centres_stream(stream, stopwords(spark, data_dir),
                                                    read_table(spark, data_dir, "word_vectors"),
                                                    centres, out, checkpoint, **trigger)
+    if job == "update-centres":
+        centres = streams.weighted_centres(read_table(spark, data_dir, "kmeans_centres"),
+                                           read_table(spark, data_dir, "scored_articles"))
+        return streams.update_centres_stream(stream, stopwords(spark, data_dir),
+                                             read_table(spark, data_dir, "word_vectors"),
+                                             centres, out, checkpoint, **trigger)
     if job == "cluster-terms":
         return streams.cluster_term_counts_stream(stream, out, checkpoint, **trigger)
     raise ValueError(f"unknown streaming job {job!r}")

@@ -24,6 +24,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,6 +48,8 @@ BatchWriter = Callable[[DataFrame, int], None]
 # instead of resuming ones written in another layout.
 LAYOUT = "v1"
 
+CENTRE_STATE = "cluster int, n long, weight double, center array<double>"
+
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
     (df.write.mode("overwrite").format(fmt).option("ignoreNullFields", "false")
@@ -256,6 +260,52 @@ def assign_saved_centres_stream(lines: DataFrame, stopwords: list[str], vectors:
     return start(docs.select("line_id", "terms"), write, checkpoint, "assign_saved_centres", **trigger)
 
 
+def update_centres_stream(lines: DataFrame, stopwords: list[str], vectors: DataFrame, centres: DataFrame,
+                          out_dir: str, checkpoint: str, keep: float = 0.9, **trigger) -> StreamingQuery:
+    """Let cluster centres follow the long documents that arrive.
+
+    ``centres`` holds ``(cluster, center, weight)``, each cluster once, the weight
+    being the number of documents behind a centre. A document joins the centre that
+    was nearest before its micro-batch, which keeps the part ``keep`` of its weight
+    and becomes the weighted average of itself and the documents that joined.
+
+    Each micro-batch starts from what the one before it wrote to
+    ``out_dir/history`` (``cluster, n, weight, center``), so a replayed one gives the
+    same centres again. They are also saved as a table ``kmeans_centres`` in
+    ``out_dir/saved/batch_id=<id>``, a folder that the scoring jobs can read.
+    """
+    docs = keep_long(add_terms(parse_lines(lines, DOCUMENT_FIELDS), stopwords))
+    before = centres.select("cluster", F.lit(0).cast("long").alias("n"), F.col("weight").cast("double").alias("weight"),
+                            F.col("center").cast("array<double>").alias("center"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, history = batch.sparkSession, f"{out_dir}/history"
+        old = before if batch_id == 0 else _previous_snapshot(spark, history, batch_id, CENTRE_STATE)
+        known = collect_centres(old)
+        joined = nearest_centre(embed_documents(batch, vectors, len(known[0][1])), known)
+        sums = joined.groupBy("cluster").agg(F.count(F.lit(1)).alias("joined"), vector_to_array(
+            Summarizer.sum(array_to_vector("embedding"))).alias("total"))
+        # Inside a lambda, "weight" would mean the new column of that name.
+        kept = F.lit(keep) * F.col("old_weight")
+        weight = kept + F.coalesce("joined", F.lit(0))
+        moved = F.zip_with("center", "total", lambda c, t: (kept * c + F.coalesce(t, F.lit(0.0))) / weight)
+        new = old.withColumnRenamed("weight", "old_weight").join(sums, "cluster", "left").select(
+            "cluster", F.coalesce("joined", F.lit(0)).cast("long").alias("n"), weight.alias("weight"),
+            F.when(F.col("joined") > 0, moved).otherwise(F.col("center")).alias("center"))
+        _write_batch(new.coalesce(1), history, batch_id)
+        (spark.read.schema(CENTRE_STATE).parquet(f"{history}/batch_id={batch_id}").select("cluster", "center")
+         .write.mode("overwrite").parquet(table_path(f"{out_dir}/saved/batch_id={batch_id}", "kmeans_centres")))
+    return start(docs.select("line_id", "terms"), write, checkpoint, "update_centres", **trigger)
+
+
+def weighted_centres(centres: DataFrame, articles: DataFrame) -> DataFrame:
+    """``(cluster, center, weight)``: saved centres and how many of the scored
+    ``articles`` each one has."""
+    sizes = articles.groupBy("cluster").agg(F.count(F.lit(1)).alias("weight"))
+    return (centres.where("center is not null").dropDuplicates(["cluster"]).join(sizes, "cluster", "left")
+            .select("cluster", "center", F.coalesce("weight", F.lit(0)).cast("double").alias("weight")))
+
+
 # ---------------------------------------------------------------- jobs on a table folder
 
 
@@ -332,3 +382,17 @@ def stream_assign_saved_centres(spark: SparkSession, data_dir: str) -> DataFrame
     _run(assign_saved_centres_stream(_source(spark, data_dir, "abstract_lines"), stop, vectors,
                                      centres, d, f"{d}/checkpoint"))
     return read_batches(spark, f"{d}/scored", schema="line_id long, cluster int, distance double").drop("batch_id")
+
+
+def stream_update_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved centres moved with each micro-batch of documents:
+    ``(batch, cluster, n, weight, center)``."""
+    d = _run_dir(spark, "update_centres", data_dir, "abstract_lines", "stopword_lines",
+                 "kmeans_centres", "word_vectors", "scored_articles")
+    stop = collect_stopwords(read_table(spark, data_dir, "stopword_lines"))
+    centres = weighted_centres(read_table(spark, data_dir, "kmeans_centres"),
+                               read_table(spark, data_dir, "scored_articles"))
+    _run(update_centres_stream(_source(spark, data_dir, "abstract_lines"), stop,
+                               read_table(spark, data_dir, "word_vectors"), centres, d, f"{d}/checkpoint"))
+    return (read_batches(spark, f"{d}/history", schema=CENTRE_STATE)
+            .select(F.col("batch_id").alias("batch"), "cluster", "n", "weight", "center"))
