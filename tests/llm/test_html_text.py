@@ -8,6 +8,12 @@ PAGES = [
     ("Hi   <b>there</b>,\n you&nbsp;&amp; me<!-- no -->", "Hi there, you & me"),
     ("<ul><li>a<li>b<ol start=3><li>c<li>d</ol></ul>after", "- a\n- b\n  3. c\n  4. d\n\nafter"),
     ("<table><tr><th>Name<th>N<tr><td>Anna<td>12<tr><td>B<br>C<td>3</table>", "Name  N\nAnna  12\nB     3\nC"),
+    ("<table><tr><th colspan=2>Both<th>N<tr><td>ann<td>bob<td>1</table>", "Both      N\nann  bob  1"),
+    ("<table><tr><td rowspan=2>ann<td>x<td>1<tr><td>y<td>2<tr><td>b<td>z</table>", "ann  x  1\n     y  2\nb    z"),
+    ("<table><tr><td colspan=2>long name<td>1<tr><td colspan=2>b<td>2<tr><td>c<td>d<td>3</table>",
+     "long name  1\nb          2\nc  d       3"),
+    ("<table><thead><tr><td rowspan=0>a<td>b<tbody><tr><td>c<td>d</table>", "a  b\nc  d"),
+    ("<table><tr><td colspan=999999999>a<td>b<tr><td colspan=-1 rowspan=x>c<td>d</table>", "a     b\nc  d"),
     ("a<p hidden>x</p><i style='display: none'>y</i><script>if (a<b) {}</script><style>p{}</style>b", "ab"),
     ("<pre>  x\n    y</pre>", "  x\n    y"), ("</div></p>x</b>", "x"), ("a < b", "a < b"), ("", ""), (None, ""),
     ("<head><title>T</title><h1>Hi</h1><p>there", "Hi\n\nthere"),

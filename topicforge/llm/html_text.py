@@ -10,6 +10,7 @@ are indented, and table cells line up in columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import zip_longest
@@ -199,8 +200,9 @@ def _list(element: Element) -> list[str]:
     return out
 
 
-def _rows(element: Element, out: list[list[Element]], above: list[str]) -> None:
-    """Rows of a table; what else stands in it comes before them, as in browsers."""
+def _rows(element: Element, out: list[tuple[Element, list[Element]]], above: list[str]) -> None:
+    """Rows of a table, each with the section it is in; what else stands in it comes
+    before them, as in browsers."""
     loose = Element("div")
     for child in element.children:
         if isinstance(child, str) or child.tag not in ("tr", "td", "th", "thead", "tbody", "tfoot"):
@@ -208,25 +210,70 @@ def _rows(element: Element, out: list[list[Element]], above: list[str]) -> None:
         elif not child.visible:
             continue
         elif child.tag == "tr":
-            out.append([cell for cell in child.children if isinstance(cell, Element) and cell.visible])
+            out.append((element, [cell for cell in child.children if isinstance(cell, Element) and cell.visible]))
             loose.children += [cell for cell in child.children if isinstance(cell, str)]
         elif child.tag in ("td", "th"):
-            out.append([child])
+            out.append((element, [child]))
         else:
             _rows(child, out, above)
     above += _lines(loose)
 
 
+def _span(cell: Element, name: str, most: int) -> int:
+    """How many columns or rows a cell takes; a row span of 0 goes on to the end."""
+    value = (cell.attributes.get(name) or "").strip()
+    if not (value.isascii() and value.isdigit()):
+        return 1
+    return min(int(value[:9]) or (most if name == "rowspan" else 1), most)
+
+
+def _placed(rows: list[tuple[Element, list[Element]]]) -> list[list[tuple[int, int, list[str]]]]:
+    """``(column, columns taken, lines)`` of the cells in each row. Columns that a
+    cell further up reaches down into are left free, within its section."""
+    placed, section, taken = [], None, {}
+    for k, (own, cells) in enumerate(rows):
+        if own is not section:
+            section, taken = own, {}
+        column, row = 0, []
+        for cell in cells:
+            while taken.get(column, 0) > k:
+                column += 1
+            wide, high = _span(cell, "colspan", 1_000), _span(cell, "rowspan", 65_534)
+            row.append((column, wide, _lines(cell)))
+            if high > 1:
+                taken |= dict.fromkeys(range(column, column + wide), k + high)
+            column += wide
+        placed.append(row)
+    return placed
+
+
 def _table(element: Element) -> list[str]:
-    rows: list[list[Element]] = []
+    rows: list[tuple[Element, list[Element]]] = []
     out: list[str] = []
     _rows(element, rows, out)
-    cells = [[_lines(cell) for cell in row] for row in rows]
-    widths = [min(WIDEST_COLUMN, max((len(line) for cell in column for line in cell), default=0))
-              for column in zip_longest(*cells, fillvalue=[])]
-    for row in cells:
-        for parts in zip_longest(*row, fillvalue=""):
-            out.append("  ".join(part.ljust(width) for part, width in zip(parts, widths)).rstrip())
+    placed = _placed(rows)
+    # Columns in which no cell begins take no room.
+    widths = dict.fromkeys(sorted({column for row in placed for column, _, _ in row}), 0)
+    for column, wide, lines in (cell for row in placed for cell in row):
+        if wide == 1:
+            widths[column] = max(widths[column], min(WIDEST_COLUMN, max(map(len, lines), default=0)))
+    columns = list(widths)
+    for column, wide, lines in (cell for row in placed for cell in row):
+        if wide > 1:  # the last column it spans makes up for what the others lack
+            *others, last = columns[bisect_left(columns, column):bisect_left(columns, column + wide)]
+            room = sum(widths[other] + 2 for other in others)
+            widths[last] = max(widths[last], min(WIDEST_COLUMN, max(map(len, lines), default=0)) - room)
+    begins, at = {}, 0
+    for column, width in widths.items():
+        begins[column] = at
+        at += width + 2
+    for row in placed:
+        for parts in zip_longest(*(lines for _, _, lines in row), fillvalue=""):
+            line = ""
+            for (column, _, _), part in zip(row, parts):
+                if part:
+                    line = (line + "  " if line else "").ljust(begins[column]) + part
+            out.append(line.rstrip())
     return out
 
 
