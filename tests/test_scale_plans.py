@@ -33,6 +33,13 @@ def test_terms_are_exploded_without_their_list(spark, sf):
                             and " terms#" not in line and " _terms#" not in line for line in generate), generate
 
 
+def test_document_vectors_are_summed_without_sorting_occurrences(spark, sf):
+    for carry in ((), ("title",)):
+        plan = _plan(saved_vectors.embedded_long_documents(spark, sf, 32, carry=carry))
+        assert "HashAggregate" in plan
+        assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
 def test_every_term_is_counted_in_a_large_vocabulary(spark):
     """300,000 distinct made-up terms, more than the model's own default."""
     docs = spark.range(300).select(F.transform(F.sequence(F.lit(0), F.lit(999)), lambda i: F.concat(

@@ -11,8 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,21 +109,21 @@ def embed_documents(docs: DataFrame, vectors: DataFrame, dim: int, key: str = "l
     (repeats counting) divided by the number of all terms; a document with no
     known term gets zeros. Only vectors with exactly ``dim`` values are
     known. Term occurrences are joined to the vectors (broadcast when the
-    vector table is measured small) and summed with a partially aggregated
-    vector sum, so each document's partial sums meet in one shuffle.
+    vector table is measured small). Each position of the vectors is summed as a
+    plain number, so a task adds up its documents in place, without sorting the
+    occurrences, and sends one row for each document.
     """
     known = (vectors.where(F.size(vec_col) == dim)
              .select(F.col(word_col).alias("_term"), F.col(vec_col).alias("_vec")))
-    zeros = F.array_repeat(F.lit(0.0), dim)
     # Counted before they are exploded, so that no row keeps the whole list.
     sized = docs.select(key, *carry, F.size(terms_col).alias("_n_terms"), F.col(terms_col).alias("_terms"))
     occ = sized.select(key, *carry, "_n_terms", F.explode_outer("_terms").alias("_term"))
     joined = occ.join(known, "_term", "left")
-    sums = (joined.groupBy(key)
-            .agg(*[F.first(c).alias(c) for c in carry],
-                 F.first("_n_terms").alias("_n_terms"),
-                 Summarizer.sum(array_to_vector(F.coalesce(F.col("_vec"), zeros))).alias("_sum"),
-                 F.count("_vec").cast("int").alias("n_known")))
+    # Carried columns are grouped by: a text among the sums would bring the sort back.
+    sums = (joined.groupBy(key, *carry)
+            .agg(F.first("_n_terms").alias("_n_terms"), F.count("_vec").cast("int").alias("n_known"),
+                 *[F.sum(F.col("_vec")[i]).alias(f"_sum{i}") for i in range(dim)]))
     n = F.col("_n_terms").cast("double")
-    emb = F.when(n > 0, F.transform(vector_to_array(F.col("_sum")), lambda x: x / n)).otherwise(zeros)
+    mean = F.array(*[F.when(n > 0, F.col(f"_sum{i}") / n) for i in range(dim)]).cast("array<double>")
+    emb = F.transform(mean, lambda x: F.coalesce(x, F.lit(0.0)))
     return sums.select(key, *carry, emb.alias("embedding"), "n_known")
