@@ -40,6 +40,15 @@ def test_document_vectors_are_summed_without_sorting_occurrences(spark, sf):
         assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
 
 
+def test_topic_members_infer_no_mixture_again(spark, scratch):
+    # Made-up documents of 30 terms.
+    docs = spark.range(40).select(F.col("id").alias("line_id"), F.lit("t").alias("title"), F.concat_ws(
+        " ", F.transform(F.sequence(F.lit(1), F.lit(30)), lambda i: F.concat(
+            F.lit("word"), (i * (1 + F.col("id") % 2)).cast("string")))).alias("text"))
+    run = topics.lda_topics(docs, [], k=2, max_iter=2, model_dir=scratch, perplexity=False)
+    assert "UDF" not in _plan(run.members) and run.members.count() > 0
+
+
 def test_every_term_is_counted_in_a_large_vocabulary(spark):
     """300,000 distinct made-up terms, more than the model's own default."""
     docs = spark.range(300).select(F.transform(F.sequence(F.lit(0), F.lit(999)), lambda i: F.concat(
