@@ -63,6 +63,16 @@ def test_lda_topics(spark, planted, scratch):
         assert all(0 < w <= 1 for w in ws) and ws == sorted(ws, reverse=True)
     lp = run.extras["log_perplexity"]
     assert lp > 0 and lp == lp
+    features = run.extras["feature_model"].transform(planted)
+    assert lp == pytest.approx(run.extras["lda"].logPerplexity(features), rel=1e-4)
+
+
+def test_log_perplexity_of_documents_without_terms(spark, planted, scratch):
+    run = topics.lda_topics(planted, [], k=3, max_iter=2, model_dir=scratch)
+    empty = (run.extras["feature_model"].transform(planted.withColumn("text", F.lit("")))
+             .withColumn("topic_distribution", F.array_repeat(F.lit(0.0), 3)))
+    value = mdl.log_perplexity(run.extras["lda"], empty)
+    assert value != value
 
 
 def test_kmeans_refuses_too_few_distinct_points(spark):
