@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from topicforge.operators import labels, models
 from topicforge.operators.terms import vocabulary
-from topicforge.plans import saved_vectors, topics
+from topicforge.plans import compare, saved_vectors, topics
 from topicforge.plans.corpus import load_documents
 
 
@@ -49,6 +49,13 @@ def test_topic_members_infer_no_mixture_again(spark, scratch):
     assert "UDF" not in _plan(run.members) and run.members.count() > 0
 
 
+def test_methods_are_compared_on_vectors_trained_once(spark, sf, monkeypatch):
+    fits, fit = [], topics.fit_vectors
+    monkeypatch.setattr(topics, "fit_vectors", lambda *args: fits.append(1) or fit(*args))
+    _, notes = compare.compare(spark, sf)
+    assert len(fits) == 1 and all(note["seconds"] > 0 for note in notes.values())
+
+
 def test_every_term_is_counted_in_a_large_vocabulary(spark):
     """300,000 distinct made-up terms, more than the model's own default."""
     docs = spark.range(300).select(F.transform(F.sequence(F.lit(0), F.lit(999)), lambda i: F.concat(

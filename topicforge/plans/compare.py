@@ -56,14 +56,20 @@ def coherences(terms: DataFrame, labels: Mapping[object, list[str]]) -> dict[obj
 
 def compare(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, dict[str, float]]]:
     """``(method, cluster, label, n_documents, coherence)`` of all three methods, and
-    for each method its seconds of training and its mean coherence."""
+    for each method its seconds of training, shared steps included, and its mean
+    coherence."""
     shared_dir(spark)
     labels, sizes, notes = {}, {}, {}
-    for method, job, options in (("occurrence", topics.occurrence_topics, {}), ("centroid", topics.centroid_topics, {}),
+    # Both k-means methods cluster the same vectors, so these are trained once.
+    began = time.monotonic()
+    vectors = {"fitted": topics.fit_features(*topics._corpus(spark, data_dir), counts=False, vectors=True)}
+    training = time.monotonic() - began
+    for method, job, options in (("occurrence", topics.occurrence_topics, vectors),
+                                 ("centroid", topics.centroid_topics, vectors),
                                  ("lda", topics.lda_topics, {"perplexity": False})):
         began = time.monotonic()
         run = topics._run(job, spark, data_dir, f"compare_{method}", **options)
-        notes[method] = {"seconds": time.monotonic() - began}
+        notes[method] = {"seconds": time.monotonic() - began + (training if options is vectors else 0)}
         named = {"topic": "cluster", "word": "term"}
         table = run.labels.withColumnsRenamed({k: v for k, v in named.items() if k in run.labels.columns})
         sizes |= {(method, r["cluster"]): r["count"] for r in run.documents.groupBy("cluster").count().collect()}
