@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from topicforge.operators import labels, models
 from topicforge.operators.terms import vocabulary
-from topicforge.plans import compare, saved_vectors, topics
+from topicforge.plans import compare, importance, saved_vectors, topics
 from topicforge.plans.corpus import load_documents
 
 
@@ -56,6 +56,14 @@ def test_methods_are_compared_on_vectors_trained_once(spark, sf, monkeypatch):
     assert len(fits) == 1 and all(note["seconds"] > 0 for note in notes.values())
 
 
+def test_steps_between_articles_send_nothing_to_all_executors(spark):
+    nodes = spark.range(50).select("id").checkpoint()
+    links = nodes.select(F.col("id").alias("source"), ((F.col("id") + 1) % 50).alias("target"), F.lit(0.85).alias("share"))
+    step = importance._next_visits(nodes, links, nodes.select("id", F.lit(1.0).alias("visits")))
+    assert [row.visits for row in step.collect()] == [1.85] * 50
+    assert "Broadcast" not in _plan(step)
+
+
 def test_every_term_is_counted_in_a_large_vocabulary(spark):
     """300,000 distinct made-up terms, more than the model's own default."""
     docs = spark.range(300).select(F.transform(F.sequence(F.lit(0), F.lit(999)), lambda i: F.concat(

@@ -27,6 +27,15 @@ def link_targets(text: str) -> Column:
     return F.array_distinct(F.transform(titles, lambda t: F.concat(F.upper(F.left(t, F.lit(1))), F.substr(t, F.lit(2)))))
 
 
+def _next_visits(nodes: DataFrame, links: DataFrame, visits: DataFrame) -> DataFrame:
+    """``(id, visits)`` one step on. The merge joins keep the visits on the executors:
+    copies sent to all of them would pass through the driver in every step."""
+    passed = (links.join(visits.withColumnRenamed("id", "source").hint("merge"), "source")
+              .groupBy(F.col("target").alias("id")).agg(F.sum(F.col("visits") * F.col("share")).alias("passed")))
+    return nodes.select("id").join(passed.hint("merge"), "id", "left").select(
+        "id", (1 + F.coalesce("passed", F.lit(0.0))).alias("visits"))
+
+
 def ranks(nodes: DataFrame, links: DataFrame, follow: float = 0.85, precision: float = 1e-11) -> DataFrame:
     """``(id, rank)``: where a reader is found who follows a random link with
     probability ``follow`` and otherwise, or where there is none, goes to any node.
@@ -44,10 +53,7 @@ def ranks(nodes: DataFrame, links: DataFrame, follow: float = 0.85, precision: f
     before, total = 0.0, float(visits.count())
     while total - before > precision * total:
         for _ in range(STEPS):
-            passed = (links.join(visits.withColumnRenamed("id", "source"), "source")
-                      .groupBy(F.col("target").alias("id")).agg(F.sum(F.col("visits") * F.col("share")).alias("passed")))
-            visits = nodes.select("id").join(passed, "id", "left").select(
-                "id", (1 + F.coalesce("passed", F.lit(0.0))).alias("visits"))
+            visits = _next_visits(nodes, links, visits)
         visits = visits.checkpoint()
         before, total = total, visits.agg(F.sum("visits")).first()[0]
     return visits.select("id", (F.col("visits") / (total or 1.0)).alias("rank"))
