@@ -280,6 +280,8 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_i
             yield block()
 
     def documents_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that aligned texts before still holds the tokenizers and its pieces.
+        _aligner.cache_clear()
         for batch in batches:
             for block_ids, data, scores in zip(*(batch.column(name) for name in ("ids", "data", "scores"))):
                 ids, scores = block_ids.values, np.array(scores.as_py() or [0], np.int64)
