@@ -45,8 +45,13 @@ _CUT = re.compile(f"(?<=[^ ])[ ](?=[^{_BLANK}])")
 _UNSURE = f"^[{_BLANK}]|[ ](?:$|[{_BLANK}])"
 #: Characters of text in a block; a longer text is a block of its own.
 BLOCK = 1 << 21
+#: Blocks, on average, that a task of the second pass gets. They reach its worker
+#: together, and a block takes about as many bytes as it has characters.
+BLOCKS_A_TASK = 8
 #: Pieces a worker remembers before it starts over.
-MEMORY = 150_000
+MEMORY = 80_000
+#: New pieces aligned at once.
+BATCH = 1 << 14
 
 _HALF = 1 << 32
 
@@ -72,7 +77,7 @@ class Side:
 
 
 class Aligner:
-    """Aligns pieces of text, each with a space in front, and remembers them."""
+    """Aligns pieces of text, each with a space in front, and remembers the common ones."""
 
     def __init__(self, path_a: str, path_b: str):
         from sentencepiece import SentencePieceProcessor
@@ -90,14 +95,14 @@ class Aligner:
         mixed = re.compile(f"[^\\W\\d_][{re.escape(_SIGNS)}]")
         self.cuts_signs = not any(mixed.search(self.b.id_to_piece(i)) for i in range(len(self.b)))
 
-    def __call__(self, pieces: list[str]) -> list[tuple | None]:
+    def __call__(self, pieces: list[str], times: np.ndarray) -> list[tuple | None]:
         """``(groups, n_a, n_b, n_groups, links)`` of each piece, or None where the
-        tokens' bytes aren't those of the piece."""
-        if len(self.known) > MEMORY:
-            self.known = {}
+        tokens' bytes aren't those of the piece. Of pieces that occur only once by
+        ``times``, most don't return, so they aren't remembered."""
+        known = dict(self.known)
         whole, ended = set(), []
         for piece in pieces:
-            if piece in self.known:
+            if piece in known:
                 continue
             word = piece.rstrip(_SIGNS) if self.cuts_signs else piece
             if word != piece and word[-1:].isalpha() and word[-1] <= "\xff":
@@ -105,16 +110,21 @@ class Aligner:
                 whole.add(word)
             else:
                 whole.add(piece)
-        new = list(whole.difference(self.known))
-        self._align(self.known, new, list(map(" ".__add__, new)), self.b.encode(new, num_threads=1))
+        new = list(whole.difference(known))
+        for start in range(0, len(new), BATCH):
+            some = new[start:start + BATCH]
+            self._align(known, some, list(map(" ".__add__, some)), self.b.encode(some, num_threads=1))
         signs = list({x[2] for x in ended}.difference(self.tails))
         # B puts a space in front, so signs follow a letter here, which is cut off.
         self._align(self.tails, signs, signs, [ids[1:] for ids in self.b.encode(list(map("a".__add__, signs)))])
         for piece, word, tail in ended:
-            one, other = self.known[word], self.tails[tail]
-            self.known[piece] = one and other and (
+            one, other = known[word], self.tails[tail]
+            known[piece] = one and other and (
                 f"{one[0]};{other[0]}", one[1] + other[1], one[2] + other[2], one[3] + other[3], one[4] + other[4])
-        return list(map(self.known.__getitem__, pieces))
+        if len(self.known) > MEMORY:
+            self.known = {}
+        self.known |= {piece: known[piece] for piece in itertools.compress(pieces, times > 1)}
+        return list(map(known.__getitem__, pieces))
 
     def _align(self, known: dict, pieces: list[str], texts: list[str], b: list[list[int]]) -> None:
         """Add to ``known`` what becomes of ``texts``, under the names ``pieces``."""
@@ -198,7 +208,7 @@ def _block(align: Aligner, number: int, ids: list, texts: list[str]) -> dict:
     found = []
     if full:
         pieces, places, cuts = _split([texts[i] for i in full])
-        found = align(pieces)
+        found = align(pieces, np.bincount(places, minlength=len(pieces)))
         # Documents with a piece that either side changes have no tokens at all.
         broken = np.array([x is None for x in found])[places]
         sizes = np.diff(cuts, prepend=0)
@@ -269,10 +279,10 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_i
         for batch in batches:
             if types is None:
                 types = {"ids": pa.list_(batch.schema.field(0).type), "pairs": pa.list_(pa.int64()), "counts": pa.list_(pa.int64())}
-            for id_, text in zip(*(column.to_pylist() for column in batch.columns)):
-                ids.append(id_)
-                texts.append(text)
-                size += len(text)
+            for id_, text in zip(*batch.columns):
+                ids.append(id_.as_py())
+                texts.append(text.as_py())
+                size += len(texts[-1])
                 if size >= BLOCK:
                     yield block()
                     ids, texts, size, number = [], [], 0, number + 1
@@ -302,9 +312,11 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_i
     highest = totals.groupBy("id_b").agg(F.max("total").alias("highest"))
     scores = totals.join(highest, "id_b").select(
         "pairs", (F.col("total") * 2 + (F.col("total") == F.col("highest")).cast("long")).alias("score"))
-    back = (pairs.select("block", "place", "pairs").join(scores, "pairs").groupBy("block")
+    n_tasks = blocks.count() // BLOCKS_A_TASK + 1
+    back = (pairs.select("block", "place", "pairs").join(scores, "pairs").select("block", "place", "score")
+            .repartition(n_tasks, "block").groupBy("block")
             .agg(F.sort_array(F.collect_list(F.struct("place", "score"))).alias("found"))
             .select("block", F.col("found.score").alias("scores")))
-    return (blocks.drop("pairs", "counts").join(back, "block", "left")
+    return (blocks.drop("pairs", "counts").repartition(n_tasks, "block").join(back, "block", "left")
             .mapInArrow(documents_of, f"`{id_col}` {kind}, n_a long, n_b long, n_groups long, n_links long, "
                                       "n_best long, count_sum long, groups string"))

@@ -10,6 +10,7 @@ beyond Latin-1, still go to the first library.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -60,11 +61,15 @@ def piece_encoder(path: str, special: bool = True) -> Encode:
     strings of special tokens become those tokens or are plain text."""
     from tiktoken import Encoding
 
-    library = library_tokenizer(path)
-    library.encode_special_tokens = not special
+    @functools.cache
+    def library():
+        """Read when a piece needs it first: many texts never do, and it takes much memory."""
+        tokenizer = library_tokenizer(path)
+        tokenizer.encode_special_tokens = not special
+        return tokenizer
 
     def slow(pieces: list[str]) -> list[list[int]]:
-        return [x.ids for x in library.encode_batch_fast(pieces, add_special_tokens=False)]
+        return [x.ids for x in library().encode_batch_fast(pieces, add_special_tokens=False)]
 
     with open(path, encoding="utf-8") as file:
         told = json.load(file)
