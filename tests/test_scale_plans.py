@@ -49,6 +49,15 @@ def test_topic_members_infer_no_mixture_again(spark, scratch):
     assert "UDF" not in _plan(run.members) and run.members.count() > 0
 
 
+def test_scoring_splits_every_text_once(spark, scratch):
+    # Made-up documents of 30 terms.
+    docs = spark.range(40).select(F.col("id").alias("line_id"), F.lit("t").alias("title"), F.repeat(
+        F.concat(F.lit("word"), (F.col("id") % 4).cast("string"), F.lit(" ")), F.lit(30)).alias("text"))
+    topics.fit_all_models(docs, [], scratch, k_clusters=2, k_topics=2)
+    scored = topics.score_with_saved(docs, scratch)
+    assert "regexp_extract_all" not in _plan(scored) and scored.count() == 40
+
+
 def test_methods_are_compared_on_vectors_trained_once(spark, sf, monkeypatch):
     fits, fit = [], topics.fit_vectors
     monkeypatch.setattr(topics, "fit_vectors", lambda *args: fits.append(1) or fit(*args))
