@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from topicforge.operators import labels, models
+from topicforge.operators import centres, labels, models
 from topicforge.operators.terms import vocabulary
 from topicforge.plans import compare, importance, saved_vectors, topics
 from topicforge.plans.corpus import load_documents
@@ -40,6 +40,24 @@ def test_document_vectors_are_summed_without_sorting_occurrences(spark, sf):
         assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
 
 
+def test_occurrences_are_not_shuffled_with_their_vectors(spark, monkeypatch):
+    """Spark alone would shuffle both sides when the vectors are a large table."""
+    docs = spark.createDataFrame([(1, ["aa", "bb", "aa"]), (2, ["cc"])], "line_id long, terms array<string>")
+    vectors = spark.createDataFrame([("aa", [3.0, 0.0]), ("bb", [0.0, 3.0])], "word string, vector array<double>")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent = centres.embed_documents(docs, vectors, 2)
+        assert "BroadcastHashJoin" in _plan(sent) and "hashpartitioning(_term" not in _plan(sent)
+        monkeypatch.setattr(centres, "MAX_SENT_NUMBERS", 3)
+        joined = centres.embed_documents(docs, vectors, 2)
+        assert "Broadcast" not in _plan(joined)
+        for frame in (sent, joined):
+            assert {(r.line_id, *r.embedding, r.n_known) for r in frame.collect()} == {(1, 2.0, 1.0, 3), (2, 0.0, 0.0, 0)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_topic_members_infer_no_mixture_again(spark, scratch):
     # Made-up documents of 30 terms.
     docs = spark.range(40).select(F.col("id").alias("line_id"), F.lit("t").alias("title"), F.concat_ws(

@@ -19,6 +19,10 @@ from topicforge.functions.vectors import cosine_similarity, norm, squared_distan
 # Centres are inlined into the query plan; refuse tables beyond this size.
 MAX_CENTRES = 10_000
 
+# Word vectors of up to this many numbers in all (128 MB) are sent to every executor, as a
+# fitted word model sends its own. More are joined by a shuffle.
+MAX_SENT_NUMBERS = 16_000_000
+
 Centre = tuple[int, list[float]]
 
 
@@ -108,13 +112,16 @@ def embed_documents(docs: DataFrame, vectors: DataFrame, dim: int, key: str = "l
     ``embedding`` is the sum of the vectors of the known term occurrences
     (repeats counting) divided by the number of all terms; a document with no
     known term gets zeros. Only vectors with exactly ``dim`` values are
-    known. Term occurrences are joined to the vectors (broadcast when the
-    vector table is measured small). Each position of the vectors is summed as a
+    known. Term occurrences are joined to the vectors, which are sent to them up to
+    ``MAX_SENT_NUMBERS``: otherwise every occurrence travels twice, the second time
+    with its whole vector. Each position of the vectors is summed as a
     plain number, so a task adds up its documents in place, without sorting the
     occurrences, and sends one row for each document.
     """
     known = (vectors.where(F.size(vec_col) == dim)
              .select(F.col(word_col).alias("_term"), F.col(vec_col).alias("_vec")))
+    if known.count() * dim <= MAX_SENT_NUMBERS:
+        known = F.broadcast(known)
     # Counted before they are exploded, so that no row keeps the whole list.
     sized = docs.select(key, *carry, F.size(terms_col).alias("_n_terms"), F.col(terms_col).alias("_terms"))
     occ = sized.select(key, *carry, "_n_terms", F.explode_outer("_terms").alias("_term"))
