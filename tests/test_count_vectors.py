@@ -56,3 +56,12 @@ def test_small_corpora(spark):
     for word, vector in found[0].items():
         assert np.abs(found[1][word]) == pytest.approx(np.abs(vector), abs=1e-6)
     assert count_vectors.count_vectors(frame.limit(0)).count() == 0
+
+
+def test_pairs_are_counted_without_a_list_of_them(spark):
+    docs = spark.createDataFrame([(["a", "b", "a", "c"],), ([],)], "terms array<string>")
+    pairs = count_vectors.neighbours(docs, 2)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "flatten" not in plan and "lambda" not in plan
+    assert {tuple(row) for row in pairs.collect()} == {
+        ("a", "b", 1), ("a", "a", 1), ("b", "a", 1), ("b", "c", 1), ("a", "c", 1)}

@@ -14,14 +14,20 @@ from topicforge.session import input_path, shared_dir
 from topicforge.sources.tables import table_path
 
 
+def neighbours(docs: DataFrame, window: int = 5) -> DataFrame:
+    """``(first, second, n)``: how often ``second`` stands at most ``window`` places after
+    ``first`` in the ``terms`` of ``docs``. Two plain explodes, so that pairs are counted as
+    they arise and no list of them is built."""
+    places = docs.select("terms", F.posexplode("terms").alias("place", "first"))
+    return (places.select("first", F.explode(F.slice("terms", F.col("place") + 2, F.lit(window))).alias("second"))
+            .groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")))
+
+
 def associations(docs: DataFrame, words: DataFrame, window: int = 5) -> DataFrame:
     """``(a, b, value)``: the positive pointwise mutual information of words that stand
     at most ``window`` places apart in the ``terms`` of ``docs``, by their ``term_id`` in
     ``words``. Other words keep their places but aren't counted."""
-    near = F.transform("terms", lambda a, i: F.transform(
-        F.slice("terms", i + 2, F.lit(window)), lambda b: F.struct(a.alias("first"), b.alias("second"))))
-    pairs = (docs.select(F.explode(F.flatten(near)).alias("pair")).groupBy("pair.first", "pair.second")
-             .agg(F.count(F.lit(1)).alias("n")))
+    pairs = neighbours(docs, window)
     ids = words.select("term_id", "term")
     pairs = (pairs.join(ids.toDF("a", "first"), "first").join(ids.toDF("b", "second"), "second")
              .select("a", "b", "n"))
